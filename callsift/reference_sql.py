@@ -1,0 +1,3 @@
+"""DuckDB SQL stating the results of jobs whose output SQL can state (filled below)."""
+
+ORACLE_SQL: dict[str, str] = {}
