@@ -175,51 +175,59 @@ HEADER_REP = r"(?m)^\s*Representative:\s*(.+?)\s*$"
 HEADER_CUSTOMER = r"(?m)^\s*Customer:\s*(.+?)\s*$"
 
 
-def label_columns(text: Column | None = None) -> dict[str, Column]:
-    """Names of both speakers and the call rewritten as header lines plus Name: lines.
+def _speaker_turns(text: Column) -> Column:
+    """The call as array<struct<role, text>>: one utterance per line, or per sentence.
 
-    One utterance per line, or per sentence when the call is on one line.
-    Existing Agent/Caller style tags decide the speaker; otherwise turns
-    alternate, representative first. Calls that already carry Representative
-    and Customer header lines are kept as they are.
+    Existing Agent/Caller style tags decide the speaker (R or C); otherwise
+    turns alternate, representative first.
     """
-    text = _conv() if text is None else text
     lines = F.filter(F.transform(F.split(text, r"\r?\n"), strip_ws), lambda l: l != "")
     units = F.when(F.size(lines) > 1, lines).otherwise(sentences(text))
-    parsed = F.transform(units, lambda u, i: F.struct(
-        F.regexp_extract(u, TAG, 1).alias("tag"),
-        F.regexp_replace(u, TAG, "").alias("text"),
-        i.alias("i")))
-    with_role = F.transform(parsed, lambda p: F.struct(
-        F.when(p["tag"].isin(_REP_TAGS), F.lit("R"))
-         .when(p["tag"].isin(_CUSTOMER_TAGS), F.lit("C"))
-         .when(p["i"] % 2 == 0, F.lit("R")).otherwise(F.lit("C")).alias("role"),
-        p["text"].alias("text")))
-    rep_text = F.array_join(F.transform(F.filter(with_role, lambda p: p["role"] == "R"), lambda p: p["text"]), "\n")
-    cust_text = F.array_join(F.transform(F.filter(with_role, lambda p: p["role"] == "C"), lambda p: p["text"]), "\n")
-    rep_found = F.regexp_extract(rep_text, REP_INTRO, 1)
-    cust_found = F.regexp_extract(cust_text, CUSTOMER_INTRO, 1)
-    rep = F.when(rep_found != "", rep_found).otherwise(F.lit("Representative"))
-    cust = F.when(cust_found != "", cust_found).otherwise(F.lit("Customer"))
+    return F.transform(units, lambda u, i: F.struct(
+        F.when(F.regexp_extract(u, TAG, 1).isin(_REP_TAGS), F.lit("R"))
+         .when(F.regexp_extract(u, TAG, 1).isin(_CUSTOMER_TAGS), F.lit("C"))
+         .when(i % 2 == 0, F.lit("R")).otherwise(F.lit("C")).alias("role"),
+        F.regexp_replace(u, TAG, "").alias("text")))
+
+
+def _said_by(turns: Column, role: str) -> Column:
+    return F.array_join(F.transform(F.filter(turns, lambda p: p["role"] == role), lambda p: p["text"]), "\n")
+
+
+def with_speaker_labels(calls: DataFrame, text_col: str = "conversation") -> DataFrame:
+    """Add representative, customer and labelled_text: the call as header lines plus Name: lines.
+
+    Calls that already carry Representative and Customer header lines are
+    kept as they are. The work is split over three projections so that the
+    turn array and the two names are computed once per call and then read as
+    plain columns; written as one nested expression, the names would be
+    re-derived for every turn of the rewritten body.
+    """
+    text = F.col(text_col)
+    staged = calls.withColumn("_turns", F.when(text.isNotNull(), _speaker_turns(text)))
+    rep_found = F.regexp_extract(_said_by(F.col("_turns"), "R"), REP_INTRO, 1)
+    cust_found = F.regexp_extract(_said_by(F.col("_turns"), "C"), CUSTOMER_INTRO, 1)
+    staged = staged.withColumns({
+        "_rep": F.when(rep_found != "", rep_found).otherwise(F.lit("Representative")),
+        "_cust": F.when(cust_found != "", cust_found).otherwise(F.lit("Customer")),
+    })
+    rep, cust = F.col("_rep"), F.col("_cust")
     cust_first = F.substring_index(cust, " ", 1)
-    body = F.array_join(F.transform(with_role, lambda p: F.concat(
+    body = F.array_join(F.transform(F.col("_turns"), lambda p: F.concat(
         F.when(p["role"] == "R", rep).otherwise(cust_first), F.lit(": "), p["text"])), "\n")
     rewritten = F.concat(F.lit("Representative: "), rep, F.lit("\nCustomer: "), cust, F.lit("\n\n"), body)
-    already = strip_ws(F.get(_non_blank(_lines(text)), 0)).startswith("Representative:")
-    head_rep = F.regexp_extract(text, HEADER_REP, 1)
-    head_cust = F.regexp_extract(text, HEADER_CUSTOMER, 1)
-    is_labelled = F.coalesce(already, F.lit(False))
-    return {
-        "representative": F.when(text.isNotNull(), F.when(is_labelled, head_rep).otherwise(rep)),
-        "customer": F.when(text.isNotNull(), F.when(is_labelled, head_cust).otherwise(cust)),
-        "labelled_text": F.when(text.isNotNull(), F.when(is_labelled, text).otherwise(rewritten)),
-    }
+    already = F.coalesce(strip_ws(F.get(_non_blank(_lines(text)), 0)).startswith("Representative:"), F.lit(False))
+    present = text.isNotNull()
+    return staged.withColumns({
+        "representative": F.when(present, F.when(already, F.regexp_extract(text, HEADER_REP, 1)).otherwise(rep)),
+        "customer": F.when(present, F.when(already, F.regexp_extract(text, HEADER_CUSTOMER, 1)).otherwise(cust)),
+        "labelled_text": F.when(present, F.when(already, text).otherwise(rewritten)),
+    }).drop("_turns", "_rep", "_cust")
 
 
 def label_speakers(calls: DataFrame) -> DataFrame:
     """Rule-based speaker labelling of each call."""
-    cols = label_columns()
-    return calls.select("audiofile", *[c.alias(n) for n, c in cols.items()])
+    return with_speaker_labels(calls.select("audiofile", "conversation")).drop("conversation")
 
 
 # -- all fifteen call-detail fields -------------------------------------------
@@ -231,7 +239,8 @@ def _first_sentence_with(lex: Lexicon, sents: Column, kinds: tuple[str, ...]) ->
 def call_details_columns(lex: Lexicon, text: Column | None = None) -> dict[str, Column]:
     """Rule-based values for the fifteen call-detail fields.
 
-    Names come from speaker labelling; identifiers are the first match or
+    Names are read from the representative and customer columns that
+    ``with_speaker_labels`` adds; identifiers are the first match or
     NotFound; intent and channel are the first cue phrase of their kind;
     issue, resolution and next steps are the first sentence carrying a cue
     of the matching kind. The resolution score starts at 0.5, rises with
@@ -240,7 +249,6 @@ def call_details_columns(lex: Lexicon, text: Column | None = None) -> dict[str,
     10..100, and the quality rating is a threshold on that score.
     """
     text = _conv() if text is None else text
-    names = label_columns(text)
     ids = identifier_columns(text)
     low = _lower(text)
     sents = sentences(text)
@@ -264,8 +272,8 @@ def call_details_columns(lex: Lexicon, text: Column | None = None) -> dict[str,
         return F.when(present, c)
 
     return {
-        "representative": names["representative"],
-        "customer": names["customer"],
+        "representative": F.col("representative"),
+        "customer": F.col("customer"),
         "claim_number": keep(ids["claim_number"]),
         "policy_number": keep(ids["policy_number"]),
         "call_intent": keep(intent),
@@ -301,7 +309,10 @@ def details_json(cols: dict[str, Column]) -> Column:
 def extract_call_details_rules(calls: DataFrame, lex: Lexicon) -> DataFrame:
     """All fifteen call-detail fields per call, plus the record as JSON text."""
     cols = call_details_columns(lex)
-    return calls.select(
-        "audiofile", "datetime", *[c.alias(n) for n, c in cols.items()],
-        F.when(_conv().isNotNull(), details_json(cols)).alias("call_details_json"),
+    named = with_speaker_labels(calls.select("audiofile", "datetime", "conversation"))
+    fields = named.select("audiofile", "datetime", "conversation", *[c.alias(n) for n, c in cols.items()])
+    as_columns = {n: F.col(n) for n in cols}
+    return fields.select(
+        "audiofile", "datetime", *cols,
+        F.when(_conv().isNotNull(), details_json(as_columns)).alias("call_details_json"),
     )
