@@ -127,3 +127,25 @@ def model_answer_errors(answers: DataFrame) -> DataFrame:
             .where(F.col("error").isNotNull())
             .select("day", "task", "error", F.col("n").alias("failures"), "attempts",
                     (F.col("n") / F.col("attempts")).alias("failure_share")))
+
+
+# The result of latest_answers stated in SQL over the model_answers table.
+LATEST_MODEL_ANSWERS_SQL = """
+SELECT audiofile, task, answer_id, answered_at, model, answer
+FROM (SELECT *, row_number() OVER (PARTITION BY audiofile, task
+                                   ORDER BY answered_at DESC, answer_id DESC) AS rn
+      FROM model_answers
+      WHERE audiofile IS NOT NULL AND answer IS NOT NULL)
+WHERE rn = 1
+"""
+
+# The result of model_answer_errors stated in SQL over the model_answers table.
+MODEL_ANSWER_ERRORS_SQL = """
+WITH a AS (SELECT CAST(answered_at AS DATE) AS day, task, error FROM model_answers),
+     t AS (SELECT day, task, count(*) AS attempts FROM a GROUP BY day, task)
+SELECT a.day, a.task, a.error, count(*) AS failures, t.attempts,
+       count(*) / t.attempts AS failure_share
+FROM a JOIN t ON a.day = t.day AND a.task = t.task
+WHERE a.error IS NOT NULL
+GROUP BY a.day, a.task, a.error, t.attempts
+"""

@@ -100,3 +100,62 @@ def duplicate_calls_report(calls: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("rows") > 1)
             .select("audiofile", "rows", "versions", (F.col("rows") - F.col("versions")).alias("exact_copies")))
+
+
+# Claim and policy numbers per transcript row, stated in SQL: leftmost or
+# NotFound, and all distinct numbers in order of first appearance.
+CALL_IDENTIFIERS_SQL = """
+WITH m AS (SELECT audiofile, datetime,
+                  coalesce(regexp_extract_all(conversation, 'CLM[0-9]+'), []::VARCHAR[]) AS c,
+                  coalesce(regexp_extract_all(conversation, 'POL[0-9]+'), []::VARCHAR[]) AS p
+           FROM call_transcripts)
+SELECT audiofile, datetime,
+       coalesce(c[1], 'NotFound') AS claim_number, coalesce(p[1], 'NotFound') AS policy_number,
+       list_filter(c, lambda v, i: list_position(c, v) = i) AS all_claims,
+       list_filter(p, lambda v, i: list_position(p, v) = i) AS all_policies
+FROM m
+"""
+
+# The result of claim_call_history stated in SQL over the call_transcripts table.
+CLAIM_CALL_HISTORY_SQL = f"""
+WITH ids AS ({CALL_IDENTIFIERS_SQL}),
+     mentions AS (SELECT unnest(all_claims) AS claim_number, audiofile, datetime, all_policies FROM ids)
+SELECT claim_number, count(DISTINCT audiofile) AS calls, count(*) AS rows,
+       min(datetime) AS first_date, max(datetime) AS last_date,
+       list_sort(list_distinct(flatten(list(all_policies)))) AS policies
+FROM mentions
+GROUP BY claim_number
+"""
+
+# The result of claim_policy_conflicts stated in SQL over the call_transcripts table.
+CLAIM_POLICY_CONFLICTS_SQL = f"""
+SELECT claim_number, policies, calls FROM ({CLAIM_CALL_HISTORY_SQL}) WHERE len(policies) >= 2
+"""
+
+# The result of repeat_calls_same_claim stated in SQL over the call_transcripts table,
+# by pairing every two calls of a claim (fine for a check, quadratic on a hot claim).
+REPEAT_CALLS_SAME_CLAIM_SQL = f"""
+WITH calls AS (SELECT DISTINCT audiofile, datetime, claim_number FROM ({CALL_IDENTIFIERS_SQL})
+               WHERE audiofile IS NOT NULL AND datetime IS NOT NULL AND claim_number <> 'NotFound'),
+     pairs AS (SELECT a.audiofile, a.claim_number, a.datetime, b.audiofile AS next_audiofile,
+                      b.datetime - a.datetime AS days,
+                      row_number() OVER (PARTITION BY a.audiofile, a.claim_number, a.datetime
+                                         ORDER BY b.datetime, b.audiofile) AS rn
+               FROM calls a JOIN calls b
+                 ON a.claim_number = b.claim_number AND a.audiofile <> b.audiofile
+                AND b.datetime - a.datetime BETWEEN 1 AND 7)
+SELECT audiofile, claim_number, datetime, next_audiofile, CAST(days AS INTEGER) AS days_to_next
+FROM pairs WHERE rn = 1
+"""
+
+# The result of duplicate_calls_report stated in SQL over the call_transcripts table.
+DUPLICATE_CALLS_REPORT_SQL = """
+WITH v AS (SELECT audiofile, count(*) AS versions
+           FROM (SELECT DISTINCT audiofile, datetime, conversation, presigned_url_path, duration
+                 FROM call_transcripts WHERE audiofile IS NOT NULL)
+           GROUP BY audiofile),
+     r AS (SELECT audiofile, count(*) AS rows FROM call_transcripts WHERE audiofile IS NOT NULL GROUP BY audiofile)
+SELECT r.audiofile, r.rows, v.versions, r.rows - v.versions AS exact_copies
+FROM r JOIN v USING (audiofile)
+WHERE r.rows > 1
+"""

@@ -63,3 +63,30 @@ def fcr_calibration_buckets(latest_reviews: DataFrame, typed: DataFrame) -> Data
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.avg("first_call_resolution").alias("mean_score"),
                  F.avg(F.col("resolved").cast("double")).alias("resolved_rate")))
+
+
+_NORMALIZED_QUALITY_SQL = """
+CASE lower(regexp_replace(call_quality, '^\\s+|\\s+$', '', 'g'))
+  WHEN 'good' THEN 'Good' WHEN 'average' THEN 'Average' WHEN 'poor' THEN 'Poor' END
+"""
+
+# The result of qa_review_latest stated in SQL over the qa_reviews table.
+QA_REVIEW_LATEST_SQL = f"""
+SELECT audiofile, review_id, reviewer, quality AS call_quality, resolved, promoter_score, reviews
+FROM (SELECT *, {_NORMALIZED_QUALITY_SQL} AS quality,
+             row_number() OVER (PARTITION BY audiofile ORDER BY reviewed_at DESC, review_id DESC) AS rn,
+             count(*) OVER (PARTITION BY audiofile) AS reviews
+      FROM qa_reviews)
+WHERE rn = 1
+"""
+
+# The result of reviewer_disagreements stated in SQL over the qa_reviews table.
+REVIEWER_DISAGREEMENTS_SQL = f"""
+WITH r AS (SELECT audiofile, {_NORMALIZED_QUALITY_SQL} AS quality, resolved FROM qa_reviews)
+SELECT audiofile, count(*) AS reviews,
+       coalesce(list_sort(list_distinct(list(quality) FILTER (WHERE quality IS NOT NULL))), []::VARCHAR[]) AS qualities,
+       coalesce(list_sort(list_distinct(list(resolved) FILTER (WHERE resolved IS NOT NULL))), []::INTEGER[]) AS resolved_values
+FROM r
+GROUP BY audiofile
+HAVING count(*) >= 2 AND (count(DISTINCT quality) > 1 OR count(DISTINCT resolved) > 1)
+"""

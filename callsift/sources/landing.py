@@ -171,3 +171,13 @@ def late_landed_calls(landed: DataFrame, threshold_days: int = 7) -> DataFrame:
     return (rows.where(F.col("datetime").isNotNull())
             .select("file_name", "audiofile", "datetime", "landed_at", lag.alias("lag_days"))
             .where(F.col("lag_days") > threshold_days))
+
+
+# The result of landing_manifest stated in SQL over the landed_files table.
+LANDING_MANIFEST_SQL = """
+SELECT file_name, file_id, landed_at, strlen(content) AS size_bytes, landings
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC, file_id DESC) AS rn,
+             count(*) OVER (PARTITION BY file_name) AS landings
+      FROM landed_files)
+WHERE rn = 1
+"""
