@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from collections.abc import Callable
 
-from ..schemas import (DETAIL_FCR_KEY, DETAIL_NPS_KEY, DETAIL_QUALITY_KEY, DETAIL_TEXT_KEYS,
+from pyspark.sql import Column, DataFrame, functions as F
+
+from ..schemas import (DETAIL_FCR_KEY, DETAIL_KEYS, DETAIL_NPS_KEY, DETAIL_QUALITY_KEY, DETAIL_TEXT_KEYS,
                        MISSING_ID_MARKERS, QUALITY_LEVELS)
+from .jsonparse import json_status, strict_json
 from .text import strip_ws
 
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
@@ -16,12 +19,43 @@ def _path(key: str) -> str:
     return '$["' + key.replace('"', '\\"') + '"]'
 
 
-def typed_detail_columns(value: Column, status: Column, text: Column) -> dict[str, Column]:
+# Output columns of the typed record, in order.
+DETAIL_FIELD_NAMES = [name for _, name in DETAIL_KEYS] + ["violations"]
+
+
+def with_typed_details(df: DataFrame, text_col: str) -> DataFrame:
+    """Add the fifteen typed fields and ``violations`` of the JSON answer in ``text_col``.
+
+    The answer is parsed once, then each key's member and its JSON type are
+    read once into their own columns; the field rules read those columns, so
+    no answer is parsed or walked more than once per key.
+    """
+    text = F.col(text_col)
+    keys = [k for k, _ in DETAIL_KEYS]
+    staged = df.withColumn("_v", strict_json(text))
+    staged = staged.withColumn("_status", json_status(text, F.col("_v")))
+    is_object = F.col("_status") == "object"
+    staged = staged.withColumns({f"_m{i}": F.when(is_object, F.variant_get(F.col("_v"), _path(k), "variant"))
+                                 for i, k in enumerate(keys)})
+    staged = staged.withColumns({f"_t{i}": F.schema_of_variant(F.col(f"_m{i}")) for i in range(len(keys))})
+
+    def member(key: str) -> tuple[Column, Column]:
+        i = keys.index(key)
+        return F.col(f"_m{i}"), F.col(f"_t{i}")
+
+    cols = typed_detail_columns(member, F.col("_status"), text)
+    scratch = ["_v", "_status"] + [f"_m{i}" for i in range(len(keys))] + [f"_t{i}" for i in range(len(keys))]
+    return staged.withColumns(cols).drop(*scratch)
+
+
+def typed_detail_columns(member: Callable[[str], tuple[Column, Column]], status: Column,
+                         text: Column) -> dict[str, Column]:
     """Fifteen typed fields plus ``violations`` from a strictly parsed answer.
 
-    ``value`` is the parsed variant of ``text``, ``status`` its parse status. Fields are
-    read from exactly named top-level keys; a value of the wrong JSON type or
-    outside its range leaves the field NULL and adds a violation.
+    ``member(key)`` gives the variant value at a top-level key and its JSON
+    type, ``status`` the parse status of ``text``. Fields are read from
+    exactly named top-level keys; a value of the wrong JSON type or outside
+    its range leaves the field NULL and adds a violation.
     """
     is_object = status == "object"
     out: dict[str, Column] = {}
@@ -30,10 +64,6 @@ def typed_detail_columns(value: Column, status: Column, text: Column) -> dict[st
         F.when(status == "not_object", F.lit("not_object")),
     ]
 
-    def member(key: str) -> tuple[Column, Column]:
-        v = F.when(is_object, F.variant_get(value, _path(key), "variant"))
-        return v, F.schema_of_variant(v)
-
     def flag(kind: str, key: str, cond: Column) -> None:
         problems.append(F.when(is_object & cond, F.lit(f"{kind}:{key}")))
 

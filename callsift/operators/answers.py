@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from ..functions.details import typed_detail_columns
+from ..functions.details import DETAIL_FIELD_NAMES, with_typed_details
 from ..functions.jsonparse import json_status, object_keys, object_span, strict_json
 from ..functions.text import strip_ws
 from ..schemas import MODEL_TASKS
@@ -67,11 +67,8 @@ def sentiment_value(text: Column) -> Column:
 
 def typed_details(latest_details: DataFrame, answer_col: str = "answer") -> DataFrame:
     """Typed fields and violations of each row's details answer column."""
-    text = F.col(answer_col)
-    parsed = latest_details.withColumn("_v", strict_json(text))
-    status = json_status(text, F.col("_v"))
-    cols = typed_detail_columns(F.col("_v"), status, text)
-    return parsed.select("audiofile", *[c.alias(n) for n, c in cols.items()])
+    typed = with_typed_details(latest_details.select("audiofile", answer_col), answer_col)
+    return typed.select("audiofile", *DETAIL_FIELD_NAMES)
 
 
 def call_details_typed(answers: DataFrame) -> DataFrame:

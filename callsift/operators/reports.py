@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 from ..functions.lexicon import Lexicon
 from ..functions.text import collapse_ws, nfc, strip_ws
 from .answers import latest_answer_by_task, sentiment_value
-from .rules import outcome_column, sentiment_columns
+from .rules import with_sentiment_outcome
 
 
 def week_of(date: Column) -> Column:
@@ -27,12 +27,13 @@ def calls_by_day(calls: DataFrame, lex: Lexicon) -> DataFrame:
     call count needs no separate distinct shuffle and a storm day is reduced
     map-side like any other.
     """
-    conv = F.col("conversation")
-    rows = calls.where(F.col("datetime").isNotNull()).select(
+    scored = with_sentiment_outcome(
+        calls.where(F.col("datetime").isNotNull()).select("datetime", "audiofile", "duration", "conversation"), lex)
+    rows = scored.select(
         "datetime", "audiofile",
         F.when(F.col("duration") >= 0, F.col("duration")).alias("talk"),
-        sentiment_columns(lex, conv)["sentiment"].alias("sentiment"),
-        (outcome_column(lex, conv) == "resolved").cast("int").alias("resolved"))
+        "sentiment",
+        (F.col("outcome") == "resolved").cast("int").alias("resolved"))
     per_file = rows.groupBy("datetime", "audiofile").agg(
         F.count(F.lit(1)).alias("n"), F.sum("talk").alias("talk"),
         F.sum("sentiment").alias("s_sum"), F.count("sentiment").alias("s_n"),

@@ -32,43 +32,62 @@ def extract_identifiers(calls: DataFrame) -> DataFrame:
 
 # -- sentiment and outcome --------------------------------------------------
 
-def sentiment_columns(lex: Lexicon, text: Column | None = None) -> dict[str, Column]:
-    text = _conv() if text is None else text
-    low = _lower(text)
-    p = lex.count(low, "positive")
-    n = lex.count(low, "negative")
-    score = (F.when(text.isNull(), F.lit(None).cast("double"))
-             .when((p + n) == 0, F.lit(0.0))
-             .otherwise((p - n).cast("double") / (p + n).cast("double")))
-    return {"positive_hits": p.cast("int"), "negative_hits": n.cast("int"), "sentiment": score}
+_COUNTED_KINDS = {"_pos": "positive", "_neg": "negative", "_res": "resolved", "_fol": "followup"}
 
 
-def score_sentiment(calls: DataFrame, lex: Lexicon) -> DataFrame:
-    """(positive - negative) / (positive + negative) over whole-word cue hits; 0.0 with none."""
-    cols = sentiment_columns(lex)
-    return calls.select("audiofile", "datetime", *[c.alias(n) for n, c in cols.items()])
+def with_cue_counts(calls: DataFrame, lex: Lexicon, text_col: str = "conversation") -> DataFrame:
+    """Add _pos, _neg, _res and _fol: whole-word cue counts of each kind in the text.
 
+    The lower-cased text is its own projection, read by the four scans; the
+    counts are then plain columns, so the scores built on them never repeat a
+    scan of the transcript.
+    """
+    lowered = calls.withColumn("_low", F.lower(F.col(text_col)))
+    return lowered.withColumns({c: lex.count(F.col("_low"), k) for c, k in _COUNTED_KINDS.items()}).drop("_low")
 
-def outcome_column(lex: Lexicon, text: Column | None = None) -> Column:
-    text = _conv() if text is None else text
-    low = _lower(text)
-    r = lex.count(low, "resolved")
-    f = lex.count(low, "followup")
+
+def _sentiment(text: Column) -> Column:
+    p, n = F.col("_pos"), F.col("_neg")
+    return (F.when(text.isNull(), F.lit(None).cast("double"))
+            .when((p + n) == 0, F.lit(0.0))
+            .otherwise((p - n).cast("double") / (p + n).cast("double")))
+
+
+def _outcome(text: Column) -> Column:
+    r, f = F.col("_res"), F.col("_fol")
     return (F.when(text.isNull(), F.lit("unclear"))
             .when(r > f, F.lit("resolved"))
             .when(f > r, F.lit("follow_up"))
             .otherwise(F.lit("unclear")))
 
 
+def with_sentiment_outcome(calls: DataFrame, lex: Lexicon, text_col: str = "conversation") -> DataFrame:
+    """Add sentiment ((positive - negative) / (positive + negative), 0.0 with no hit) and
+    outcome (resolved, follow_up or unclear by which cue kind occurs more)."""
+    text = F.col(text_col)
+    counted = with_cue_counts(calls, lex, text_col)
+    return (counted.withColumns({"sentiment": _sentiment(text), "outcome": _outcome(text)})
+            .drop(*_COUNTED_KINDS))
+
+
+def score_sentiment(calls: DataFrame, lex: Lexicon) -> DataFrame:
+    """(positive - negative) / (positive + negative) over whole-word cue hits; 0.0 with none."""
+    counted = with_cue_counts(calls.select("audiofile", "datetime", "conversation"), lex)
+    return counted.select("audiofile", "datetime",
+                          F.col("_pos").cast("int").alias("positive_hits"),
+                          F.col("_neg").cast("int").alias("negative_hits"),
+                          _sentiment(_conv()).alias("sentiment"))
+
+
 def call_outcomes(calls: DataFrame, lex: Lexicon) -> DataFrame:
     """Per call: claim, policy, caller sentiment and whether the call ended resolved."""
     ids = identifier_columns(_conv())
-    return calls.select(
+    scored = with_sentiment_outcome(calls.select("audiofile", "datetime", "conversation"), lex)
+    return scored.select(
         "audiofile", "datetime",
         ids["claim_number"].alias("claim_number"),
         ids["policy_number"].alias("policy_number"),
-        sentiment_columns(lex)["sentiment"].alias("sentiment"),
-        outcome_column(lex).alias("outcome"),
+        "sentiment", "outcome",
     )
 
 
@@ -236,58 +255,61 @@ def _first_sentence_with(lex: Lexicon, sents: Column, kinds: tuple[str, ...]) ->
     return F.get(F.filter(sents, lambda s: lex.count(F.lower(s), kinds) > 0), 0)
 
 
-def call_details_columns(lex: Lexicon, text: Column | None = None) -> dict[str, Column]:
-    """Rule-based values for the fifteen call-detail fields.
+def with_call_details(calls: DataFrame, lex: Lexicon, text_col: str = "conversation") -> DataFrame:
+    """Add the fifteen call-detail fields, derived by rules from the text.
 
-    Names are read from the representative and customer columns that
-    ``with_speaker_labels`` adds; identifiers are the first match or
+    Names come from speaker labelling; identifiers are the first match or
     NotFound; intent and channel are the first cue phrase of their kind;
     issue, resolution and next steps are the first sentence carrying a cue
     of the matching kind. The resolution score starts at 0.5, rises with
     resolved cues, falls with follow-up cues and a stated promise, and is
     clamped to 0.01..0.99; the promoter score maps it and sentiment onto
     10..100, and the quality rating is a threshold on that score.
+
+    Each stage reads the previous one's columns, so the text is scanned once
+    per cue kind and the scores are not re-derived where they are reused.
     """
-    text = _conv() if text is None else text
-    ids = identifier_columns(text)
-    low = _lower(text)
-    sents = sentences(text)
-    intent, _ = lex.first_label(low, "intent")
-    channel, _ = lex.first_label(low, "channel")
-    issue = _first_sentence_with(lex, sents, ("intent",))
-    resolution = _first_sentence_with(lex, sents, ("resolved",))
-    next_steps = _first_sentence_with(lex, sents, ("followup",))
-    r = lex.count(low, "resolved")
-    f = lex.count(low, "followup")
-    promised = text.rlike(PROMISE_PATTERN)
-    raw_fcr = (F.lit(0.5) + F.lit(0.2) * r - F.lit(0.2) * f
-               - F.when(promised, F.lit(0.2)).otherwise(F.lit(0.0)))
-    fcr = F.round(F.least(F.greatest(raw_fcr, F.lit(0.01)), F.lit(0.99)), 2)
-    sent = sentiment_columns(lex, text)["sentiment"]
-    nps = F.round(F.lit(10) + F.lit(90) * (F.lit(0.6) * fcr + F.lit(0.4) * (sent + F.lit(1.0)) / F.lit(2.0))).cast("int")
-    quality = (F.when(nps >= 70, F.lit("Good")).when(nps >= 40, F.lit("Average")).otherwise(F.lit("Poor")))
+    text = F.col(text_col)
     present = text.isNotNull()
 
     def keep(c: Column) -> Column:
         return F.when(present, c)
 
-    return {
-        "representative": F.col("representative"),
-        "customer": F.col("customer"),
+    staged = with_speaker_labels(calls, text_col).drop("labelled_text")
+    staged = with_cue_counts(staged, lex, text_col)
+    ids = identifier_columns(text)
+    staged = staged.withColumn("_sents", sentences(text)).withColumn("_low", F.lower(text))
+    intent, _ = lex.first_label(F.col("_low"), "intent")
+    channel, _ = lex.first_label(F.col("_low"), "channel")
+    staged = staged.withColumns({
         "claim_number": keep(ids["claim_number"]),
         "policy_number": keep(ids["policy_number"]),
         "call_intent": keep(intent),
-        "call_to_action": keep(F.coalesce(next_steps, resolution)),
-        "issue": keep(issue),
-        "resolution": keep(resolution),
-        "next_steps": keep(next_steps),
-        "mode_of_update": keep(F.coalesce(channel, F.lit("Phone"))),
-        "purpose_of_call": keep(intent),
+        "_channel": channel,
+        "issue": keep(_first_sentence_with(lex, F.col("_sents"), ("intent",))),
+        "resolution": keep(_first_sentence_with(lex, F.col("_sents"), ("resolved",))),
+        "next_steps": keep(_first_sentence_with(lex, F.col("_sents"), ("followup",))),
+        "_promised": text.rlike(PROMISE_PATTERN),
+        "_sent": _sentiment(text),
+    }).drop("_sents", "_low")
+    r, f = F.col("_res"), F.col("_fol")
+    raw_fcr = (F.lit(0.5) + F.lit(0.2) * r - F.lit(0.2) * f
+               - F.when(F.col("_promised"), F.lit(0.2)).otherwise(F.lit(0.0)))
+    staged = staged.withColumn("_fcr", F.round(F.least(F.greatest(raw_fcr, F.lit(0.01)), F.lit(0.99)), 2))
+    nps = F.round(F.lit(10) + F.lit(90) * (F.lit(0.6) * F.col("_fcr")
+                                           + F.lit(0.4) * (F.col("_sent") + F.lit(1.0)) / F.lit(2.0))).cast("int")
+    staged = staged.withColumn("_nps", nps)
+    quality = (F.when(F.col("_nps") >= 70, F.lit("Good"))
+               .when(F.col("_nps") >= 40, F.lit("Average")).otherwise(F.lit("Poor")))
+    return staged.withColumns({
+        "call_to_action": F.coalesce(F.col("next_steps"), F.col("resolution")),
+        "mode_of_update": keep(F.coalesce(F.col("_channel"), F.lit("Phone"))),
+        "purpose_of_call": F.col("call_intent"),
         "response_mode": keep(F.lit("Phone")),
-        "first_call_resolution": keep(fcr),
+        "first_call_resolution": keep(F.col("_fcr")),
         "call_quality": keep(quality),
-        "net_promoter_score": keep(nps),
-    }
+        "net_promoter_score": keep(F.col("_nps")),
+    }).drop("_channel", "_promised", "_sent", "_fcr", "_nps", *_COUNTED_KINDS)
 
 
 DETAIL_JSON_NAMES = {
@@ -308,11 +330,8 @@ def details_json(cols: dict[str, Column]) -> Column:
 
 def extract_call_details_rules(calls: DataFrame, lex: Lexicon) -> DataFrame:
     """All fifteen call-detail fields per call, plus the record as JSON text."""
-    cols = call_details_columns(lex)
-    named = with_speaker_labels(calls.select("audiofile", "datetime", "conversation"))
-    fields = named.select("audiofile", "datetime", "conversation", *[c.alias(n) for n, c in cols.items()])
-    as_columns = {n: F.col(n) for n in cols}
+    fields = with_call_details(calls.select("audiofile", "datetime", "conversation"), lex)
     return fields.select(
-        "audiofile", "datetime", *cols,
-        F.when(_conv().isNotNull(), details_json(as_columns)).alias("call_details_json"),
+        "audiofile", "datetime", *DETAIL_JSON_NAMES,
+        F.when(_conv().isNotNull(), details_json({n: F.col(n) for n in DETAIL_JSON_NAMES})).alias("call_details_json"),
     )

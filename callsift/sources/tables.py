@@ -12,8 +12,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer splits than the session has cores over all of them.
+
+    Transcript rules are CPU-bound regular-expression work per row. A small
+    input stored as one Parquet row group is read by a single task, leaving
+    the other cores idle; a round-robin repartition fixes that for the cost of
+    shuffling a small table. A large input already arrives in many splits and
+    is returned unchanged, so no shuffle is added at scale. Filters and column
+    selections applied later still reach the scan through the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class Tables:
-    """Lazy accessor for the tables under one folder: ``Tables(spark, root).call_transcripts``."""
+    """Lazy accessor for the tables under one folder: ``Tables(spark, root).call_transcripts``.
+
+    ``call_transcripts`` is spread over all cores when it arrives in fewer
+    splits (see ``spread``); the other tables are read as they are.
+    """
+
+    SPREAD = frozenset({"call_transcripts"})
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -22,4 +44,5 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        return spread(df) if name in self.SPREAD else df
