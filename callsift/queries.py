@@ -247,6 +247,11 @@ def ingest_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
     return L.ingest_landed_csv(_tables(spark, folder).landed_files)
 
 
+def rejected_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Current landings the CSV parser refuses whole, with the reason, for the run report."""
+    return L.rejected_files(_tables(spark, folder).landed_files)
+
+
 def late_landed_calls(spark: SparkSession, folder: str, threshold_days: int = 7) -> DataFrame:
     return L.late_landed_calls(_tables(spark, folder).landed_files, threshold_days)
 

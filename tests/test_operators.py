@@ -267,3 +267,12 @@ def test_approx_quantiles_rank_bounds(spark, data_dir, scale):
             # With few values no whole rank may lie within 0.01 n of q n; one rank of slack then.
             slack = max(0.01 * n, 1.0)
             assert lo - slack <= q * n <= hi + slack
+
+
+def test_rejected_landings_are_the_complement_of_ingest(spark, odd_dir):
+    landed = spark.read.parquet(f"{odd_dir}/landed_files.parquet")
+    current = {r["file_name"] for r in landing.current_landings(landed).collect()}
+    ingested = {r["file_name"] for r in landing.ingest_landed_csv(landed).select("file_name").distinct().collect()}
+    rejected = {r["file_name"] for r in Q.rejected_landings(spark, odd_dir).collect()}
+    assert not ingested & rejected
+    assert ingested | rejected <= current
