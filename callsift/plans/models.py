@@ -18,15 +18,14 @@ DEFAULT_MODELS = {"label": "dialog-large", "details": "extract-small",
                   "summary": "summarizer-v1", "sentiment": "sentiment-v1"}
 
 
-class LoggedModel:
-    """Answers each request with the latest logged response for its audiofile and task.
+class AnswerTable:
+    """Answers each request from a table holding one answer per (audiofile, task).
 
-    The lookup is a join against one row per (audiofile, task), so it is a
-    distributed equi-join, not a per-row call.
+    The lookup is a distributed equi-join, not a per-row call.
     """
 
-    def __init__(self, answers: DataFrame):
-        self.latest = latest_answers(answers).select("audiofile", "task", "answer")
+    def __init__(self, current: DataFrame):
+        self.latest = current.select("audiofile", "task", "answer")
 
     def answer(self, df: DataFrame, task: str, prompt_col: str, out_col: str) -> DataFrame:
         got = (self.latest.where(F.col("task") == task)
@@ -35,6 +34,31 @@ class LoggedModel:
         return joined.withColumn(out_col, F.when(F.col(prompt_col).isNotNull(), F.col("_a_val"))) \
             .drop("_a_key", "_a_val")
 
+    def answer_tasks(self, df: DataFrame, requests: dict[str, tuple[str, str]]) -> DataFrame:
+        """``answer`` for several tasks at once: {task: (prompt_col, out_col)}.
+
+        The current answers of all tasks are folded into one row per call
+        first, so the (wide) request rows are joined, and shuffled, once
+        rather than once per task.
+        """
+        tasks = list(requests)
+        slots = [f"_a{i}" for i in range(len(tasks))]
+        per_call = (self.latest.where(F.col("task").isin(tasks))
+                    .groupBy(F.col("audiofile").alias("_a_key"))
+                    .agg(*[F.max(F.when(F.col("task") == t, F.col("answer"))).alias(s)
+                           for t, s in zip(tasks, slots)]))
+        joined = df.join(per_call, df["audiofile"] == per_call["_a_key"], "left")
+        outs = {out: F.when(F.col(prompt).isNotNull(), F.col(s))
+                for (prompt, out), s in zip(requests.values(), slots)}
+        return joined.withColumns(outs).drop("_a_key", *slots)
+
+
+class LoggedModel(AnswerTable):
+    """Answers each request with the latest logged response for its audiofile and task."""
+
+    def __init__(self, answers: DataFrame):
+        super().__init__(latest_answers(answers))
+
 
 class LiveModel:
     """Sends each non-NULL prompt to a caller-supplied backend in small batches."""
@@ -51,3 +75,9 @@ class LiveModel:
         col = completion_column(F.col(prompt_col), self.models[task], self.backend_factory,
                                 batch_size=self.batch_size, max_retries=self.max_retries, stats=self.stats)
         return df.withColumn(out_col, col)
+
+    def answer_tasks(self, df: DataFrame, requests: dict[str, tuple[str, str]]) -> DataFrame:
+        """``answer`` for several tasks: {task: (prompt_col, out_col)}."""
+        for task, (prompt, out) in requests.items():
+            df = self.answer(df, task, prompt, out)
+        return df

@@ -75,9 +75,9 @@ def enrich_calls(labelled: DataFrame, model) -> DataFrame:
     rows = rows.withColumn("_details_prompt", F.when(present, details_prompt(F.col("extracted_info"))))
     rows = rows.withColumn("_summary_prompt", F.when(present, summary_prompt(F.col("conversation"))))
     rows = rows.withColumn("_sentiment_prompt", F.when(present, F.col("conversation")))
-    rows = model.answer(rows, "details", "_details_prompt", "_details")
-    rows = model.answer(rows, "summary", "_summary_prompt", "_summary")
-    rows = model.answer(rows, "sentiment", "_sentiment_prompt", "_sentiment")
+    rows = model.answer_tasks(rows, {"details": ("_details_prompt", "_details"),
+                                     "summary": ("_summary_prompt", "_summary"),
+                                     "sentiment": ("_sentiment_prompt", "_sentiment")})
     return rows.select(
         "datetime",
         F.col("audiofile").cast("string").alias("audio_file_name"),

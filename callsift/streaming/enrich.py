@@ -2,27 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from ..plans.models import AnswerTable
 from ..plans.pipeline import enrich_calls, label_calls
 from .answers import current_answers
 from .ingest import ingested_records
 
 
-class CurrentAnswers:
-    """Model stand-in answering from the current answer table of the answer stream."""
-
-    def __init__(self, current: DataFrame):
-        self.current = current.select("audiofile", "task", "answer")
-
-    def answer(self, df: DataFrame, task: str, prompt_col: str, out_col: str) -> DataFrame:
-        got = (self.current.where(F.col("task") == task)
-               .select(F.col("audiofile").alias("_a_key"), F.col("answer").alias("_a_val")))
-        joined = df.join(got, df["audiofile"] == got["_a_key"], "left")
-        return joined.withColumn(out_col, F.when(F.col(prompt_col).isNotNull(), F.col("_a_val"))) \
-            .drop("_a_key", "_a_val")
-
-
 def current_final_table(spark: SparkSession, ingest_root: str, answers_root: str) -> DataFrame:
     """The final table as of now: every ingested call enriched from the current answers.
 
@@ -31,6 +18,6 @@ def current_final_table(spark: SparkSession, ingest_root: str, answers_root: str
     whose answer arrives later is updated the next time the table is read,
     and a restart from the checkpoints yields the same table.
     """
-    model = CurrentAnswers(current_answers(spark, answers_root))
+    model = AnswerTable(current_answers(spark, answers_root))
     records = ingested_records(spark, ingest_root).drop("file_name")
     return enrich_calls(label_calls(records, model), model)
