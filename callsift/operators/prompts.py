@@ -7,7 +7,8 @@ one ``concat`` in the scan's stage: no shuffle and no Python worker.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
+from pyspark.sql.functions import udtf
 
 from ..schemas import RAW_COLUMNS
 from .answers import latest_answer_by_task
@@ -100,6 +101,10 @@ def build_enrich_prompts(calls: DataFrame, answers: DataFrame) -> DataFrame:
                          summary_prompt(F.col("conversation")).alias("summary_prompt"))
 
 
+PROMPT_ROW_SCHEMA = ("datetime date, audiofile string, conversation string, presigned_url_path string, "
+                     "duration double, oneshort_prompt string")
+
+
 def _render_batch(batch: pd.DataFrame) -> pd.DataFrame:
     """Table-function body: one prompt per input row of a key group."""
     conv = batch["conversation"]
@@ -119,7 +124,53 @@ def partitioned_prompt_function(calls: DataFrame) -> DataFrame:
     partitions is then split into several batches, which keeps any one batch
     bounded without changing the output.
     """
-    schema = ("datetime date, audiofile string, conversation string, presigned_url_path string, "
-              "duration double, oneshort_prompt string")
+    schema = PROMPT_ROW_SCHEMA
     keyed = calls.select(*RAW_COLUMNS, F.spark_partition_id().alias("_part"))
     return keyed.groupBy(*RAW_COLUMNS, "_part").applyInPandas(_render_batch, schema)
+
+
+# -- the same renderers on the SQL surface ----------------------------------------------
+
+def _sql_text(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_neutralized(arg: str, *tags: str) -> str:
+    out = arg
+    for tag in tags:
+        escaped = tag.replace("<", "&lt;").replace(">", "&gt;")
+        out = f"replace({out}, {_sql_text(tag)}, {_sql_text(escaped)})"
+    return out
+
+
+def register_prompt_functions(spark: SparkSession) -> None:
+    """Register label_prompt, details_prompt and summary_prompt as SQL functions of the session,
+    and label_prompt_rows as a SQL table function.
+
+    The scalar functions are SQL-bodied, so queries such as
+    ``SELECT t.*, p.prompt FROM calls t, LATERAL (SELECT label_prompt(t.conversation) AS prompt) p``
+    stay in the JVM. ``label_prompt_rows`` takes ``TABLE(t) PARTITION BY (...)`` and
+    returns the five raw columns plus ``oneshort_prompt``, one row per input row,
+    with rows passed to Python in Arrow batches.
+    """
+    bodies = {
+        "label_prompt": (LABEL_PROMPT_HEAD, ("</transcript>",), LABEL_PROMPT_TAIL),
+        "details_prompt": (DETAILS_PROMPT_HEAD, ("<question>", "</question>"), DETAILS_PROMPT_TAIL),
+        "summary_prompt": (SUMMARY_PROMPT_HEAD, ("<con>", "</con>"), SUMMARY_PROMPT_TAIL),
+    }
+    for name, (head, tags, tail) in bodies.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(raw_text STRING) RETURNS STRING "
+                  f"RETURN concat({_sql_text(head)}, {_sql_neutralized('raw_text', *tags)}, {_sql_text(tail)})")
+    spark.udtf.register("label_prompt_rows", LabelPromptRows)
+
+
+@udtf(returnType=PROMPT_ROW_SCHEMA, useArrow=True)
+class LabelPromptRows:
+    """SQL table function: each input row with its labelling prompt."""
+
+    def eval(self, row: Row):
+        conv = row["conversation"]
+        prompt = None if conv is None else (
+            LABEL_PROMPT_HEAD + conv.replace("</transcript>", "&lt;/transcript&gt;") + LABEL_PROMPT_TAIL)
+        yield (row["datetime"], row["audiofile"], conv, row["presigned_url_path"], row["duration"], prompt)

@@ -28,12 +28,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ..functions.jsonparse import json_status, strict_json
 from ..operators.answers import sentiment_value
 from ..operators.prompts import details_prompt, label_prompt, summary_prompt
-from ..schemas import FINAL_COLUMNS, LABELLED_COLUMNS, MAX_FILE_NAME_CHARS, RAW_COLUMNS
+from ..schemas import (FINAL_COLUMNS, FINAL_TABLE, LABELLED_COLUMNS, LABELLED_TABLE, MAX_FILE_NAME_CHARS,
+                       RAW_COLUMNS, RAW_TABLE)
 from ..sources.landing import current_landings, parse_landed_files, records_of
 
-RAW_TABLE = "all_claims_raw"
-LABELLED_TABLE = "transcript_info_extracted_qa"
-FINAL_TABLE = "audio_claims_extracted_info"
 STAGES = ("raw", "labelled", "final")
 TABLE_OF_STAGE = {"raw": RAW_TABLE, "labelled": LABELLED_TABLE, "final": FINAL_TABLE}
 

@@ -272,6 +272,15 @@ def build_enrich_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return prompts.build_enrich_prompts(t.call_transcripts, t.model_answers)
 
 
+def label_prompts_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelling prompts rendered by the session's SQL function in a LATERAL subquery."""
+    prompts.register_prompt_functions(spark)
+    _tables(spark, folder).call_transcripts.createOrReplaceTempView("call_transcripts")
+    cols = ", ".join(f"t.{c}" for c in RAW_COLUMNS)
+    return spark.sql(f"SELECT {cols}, p.oneshort_prompt FROM call_transcripts t, "
+                     "LATERAL (SELECT label_prompt(t.conversation) AS oneshort_prompt) p")
+
+
 def partitioned_prompt_function(spark: SparkSession, folder: str) -> DataFrame:
     return prompts.partitioned_prompt_function(_tables(spark, folder).call_transcripts)
 

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+# Names of the raw, labelled and final tables.
+RAW_TABLE = "all_claims_raw"
+LABELLED_TABLE = "transcript_info_extracted_qa"
+FINAL_TABLE = "audio_claims_extracted_info"
+
 RAW_COLUMNS = ["datetime", "audiofile", "conversation", "presigned_url_path", "duration"]
 
 RAW_SCHEMA = T.StructType([
