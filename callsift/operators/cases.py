@@ -22,14 +22,18 @@ def claim_case_clusters(calls: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
 
     The per-identifier minimum is a partial aggregate, so a fleet policy
     shared by millions of calls is reduced map-side; the joins look up one
-    row per key, which adaptive execution splits when a key is hot. Each
-    round's labels are checkpointed to the shared checkpoint folder to cut
-    lineage.
+    row per key, which adaptive execution splits when a key is hot. The edge
+    list and each round's labels are checkpointed to the shared checkpoint
+    folder, which cuts lineage and keeps the rounds from re-reading the
+    transcripts.
     """
-    ids = call_identifiers(calls).where(F.col("audiofile").isNotNull())
-    edges = (ids.select("audiofile", F.explode(F.concat("all_claims", "all_policies")).alias("num"))
-             .distinct())
-    labels = ids.select("audiofile").distinct().withColumn("label", F.col("audiofile"))
+    # The transcripts are scanned once: each node's numbers are stored, and
+    # the edge list every round joins against is read from the checkpoint.
+    nodes = (call_identifiers(calls).where(F.col("audiofile").isNotNull())
+             .select("audiofile", F.concat("all_claims", "all_policies").alias("nums"))
+             .checkpoint())
+    edges = nodes.select("audiofile", F.explode("nums").alias("num")).distinct().checkpoint()
+    labels = nodes.select("audiofile").distinct().withColumn("label", F.col("audiofile"))
     labels = labels.checkpoint()
     for _ in range(max_rounds):
         num_label = (edges.join(labels, "audiofile")
