@@ -17,12 +17,11 @@ def sample_calls_for_review(calls: DataFrame, typed: DataFrame, k: int = 2, seed
     of all calls does not land in one task.
     """
     rated = rated_calls(calls, typed.select("audiofile", F.trim("representative").alias("representative")))
+    # A call dated in two weeks (differing stored versions) belongs to its earliest week,
+    # so each call sits in one stratum and every stratum is filled to min(k, n).
     units = (rated.where(F.col("representative").isNotNull())
-             .select("audiofile", "representative", week_of(F.col("datetime")).alias("week")).distinct())
+             .groupBy("audiofile", "representative").agg(F.min(week_of(F.col("datetime"))).alias("week")))
     key = F.xxhash64(F.lit(seed), F.col("audiofile"))
     drawn = smallest_per_group(units.withColumn("_key", key), ["representative", "week"],
                                [F.col("_key"), F.col("audiofile")], k, salt=F.xxhash64(F.col("_key")))
-    # A call dated in two weeks could be drawn twice; keep its earliest week.
-    return (drawn.groupBy("audiofile")
-            .agg(F.min(F.struct("week", "representative")).alias("s"))
-            .select("audiofile", "s.representative", "s.week"))
+    return drawn.select("audiofile", "representative", "week")

@@ -276,3 +276,21 @@ def test_rejected_landings_are_the_complement_of_ingest(spark, odd_dir):
     rejected = {r["file_name"] for r in Q.rejected_landings(spark, odd_dir).collect()}
     assert not ingested & rejected
     assert ingested | rejected <= current
+
+
+def test_sample_fills_every_stratum(spark, data_dir):
+    from callsift.operators.answers import call_details_typed
+    from callsift.operators.reports import week_of
+    from callsift.operators.sampling import sample_calls_for_review
+    for scale in ("odd", "sf0.01"):
+        folder = f"{data_dir}/{scale}"
+        calls = spark.read.parquet(f"{folder}/call_transcripts.parquet")
+        typed = call_details_typed(spark.read.parquet(f"{folder}/model_answers.parquet"))
+        units = (calls.where(F.col("audiofile").isNotNull() & F.col("datetime").isNotNull())
+                 .join(typed.select("audiofile", F.trim("representative").alias("representative")), "audiofile")
+                 .where(F.col("representative").isNotNull())
+                 .groupBy("audiofile", "representative").agg(F.min(week_of(F.col("datetime"))).alias("week")))
+        sizes = Counter((r["representative"], r["week"]) for r in units.collect())
+        drawn = Counter((r["representative"], r["week"])
+                        for r in sample_calls_for_review(calls, typed, k=2, seed=5).collect())
+        assert drawn == Counter({s: min(2, n) for s, n in sizes.items()})
