@@ -171,6 +171,14 @@ class Warehouse:
         self.commit(run_id, stage, stored.count())
         return stored
 
+    def committed_rows(self, run_id: str) -> dict[str, int]:
+        """Rows each stage stored for ``run_id``, as recorded when the stage was committed."""
+        log = self.commits()
+        found = {} if log is None else {
+            r["stage"]: r["rows"]
+            for r in log.where(F.col("run_id") == run_id).groupBy("stage").agg(F.max("rows").alias("rows")).collect()}
+        return {s: found.get(s, 0) for s in STAGES}
+
     def read_run(self, stage: str, run_id: str) -> DataFrame:
         return self.spark.read.parquet(self.path(TABLE_OF_STAGE[stage], run_id))
 
@@ -208,9 +216,11 @@ def load_data(spark: SparkSession, landed: DataFrame, model, root: str, run_id:
     wh = Warehouse(spark, root)
     report = RunReport(run_id)
     parsed = parse_landed_files(current_landings(landed))
-    report.rejected_files = parsed.where(F.col("reject_reason").isNotNull()).count()
+    quarantine_path = os.path.join(root, "_quarantine", f"run_id={run_id}")
     quarantine = parsed.where(F.col("reject_reason").isNotNull()).select("file_id", "file_name", "landed_at", "reject_reason")
-    quarantine.write.mode("overwrite").parquet(os.path.join(root, "_quarantine", f"run_id={run_id}"))
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    # Counted from the small written list, so the landings are not parsed again for the count.
+    report.rejected_files = spark.read.parquet(quarantine_path).count()
 
     if not wh.committed(run_id, "raw"):
         wh.write("raw", run_id, records_of(parsed, "file_name").select(*RAW_COLUMNS))
@@ -231,7 +241,7 @@ def load_data(spark: SparkSession, landed: DataFrame, model, root: str, run_id:
     final = wh.read_run("final", run_id).select(*FINAL_COLUMNS)
     report.refused_rows = refused_rows(labelled).count()
     report.details_not_parsed = details_parse_failures(final, labelled, model).count()
-    report.rows = {s: wh.read_run(s, run_id).count() for s in STAGES}
+    report.rows = wh.committed_rows(run_id)
     return final, report
 
 
