@@ -1,7 +1,7 @@
 """Rule-based enrichment of call transcripts in native Spark expressions.
 
 These jobs stand in for a language model where none is available. They meet
-the output contract of the model path (same columns and ranges) but are
+the output shape of the model path (same columns and ranges) but are
 heuristics, not equivalents of a model. Every job is a projection of the
 transcript table: one output row per input row, no shuffle, no Python.
 """
