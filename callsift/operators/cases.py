@@ -4,55 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..session import stored
 from .claims import call_identifiers
+from .components import connected_components
 
-# Upper bound on rounds; each round at least halves the longest label chain.
-MAX_ROUNDS = 64
 
+def claim_case_clusters(calls: DataFrame) -> DataFrame:
+    """Connected components of the call / identifier graph: ``audiofile, case_id, case_size``.
 
-def claim_case_clusters(calls: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Connected components of the call / identifier graph.
-
-    Every call starts labelled with its own name. A round (1) gives each
-    identifier the least label among its calls and each call the least label
-    among its identifiers, then (2) replaces each call's label by its label's
-    label (pointer jumping), which shortens long chains geometrically. Labels
-    only decrease and always name a call of the same component, so at the
-    fixed point every call carries its component's smallest audiofile.
-
-    The per-identifier minimum is a partial aggregate, so a fleet policy
-    shared by millions of calls is reduced map-side; the joins look up one
-    row per key, which adaptive execution splits when a key is hot. The edge
-    list and each round's labels are checkpointed to the shared checkpoint
-    folder, which cuts lineage and keeps the rounds from re-reading the
-    transcripts.
+    ``case_id`` is the smallest file name of the case. Calls and numbers are
+    both nodes, so a policy named in millions of calls costs one edge per call
+    rather than one per pair of calls. A call that names no number, or shares
+    none, is a case of its own.
     """
-    # The transcripts are scanned once: each node's numbers are stored, and
-    # the edge list every round joins against is read from the checkpoint.
-    nodes = (call_identifiers(calls).where(F.col("audiofile").isNotNull())
-             .select("audiofile", F.concat("all_claims", "all_policies").alias("nums"))
-             .checkpoint())
-    edges = nodes.select("audiofile", F.explode("nums").alias("num")).distinct().checkpoint()
-    labels = nodes.select("audiofile").distinct().withColumn("label", F.col("audiofile"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        num_label = (edges.join(labels, "audiofile")
-                     .groupBy("num").agg(F.min("label").alias("nl")))
-        via_nums = (edges.join(num_label, "num")
-                    .groupBy("audiofile").agg(F.min("nl").alias("cand")))
-        stepped = (labels.join(via_nums, "audiofile", "left")
-                   .select("audiofile", "label", F.least("label", F.coalesce("cand", "label")).alias("new")))
-        parent = stepped.select(F.col("audiofile").alias("p"), F.col("new").alias("p_label"))
-        jumped = (stepped.join(parent, stepped.new == parent.p, "left")
-                  .select("audiofile", "label",
-                          F.least("new", F.coalesce("p_label", "new")).alias("new")))
-        jumped = jumped.checkpoint()
-        changed = jumped.where(F.col("new") != F.col("label")).limit(1).count()
-        labels = jumped.select("audiofile", F.col("new").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"case labels did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("case_size"))
-    return (labels.join(sizes, "label")
-            .select("audiofile", F.col("label").alias("case_id"), "case_size"))
+    # "0" sorts before "1", so a component's smallest node is its smallest call.
+    mentions = stored(call_identifiers(calls).where(F.col("audiofile").isNotNull())
+                      .select(F.concat(F.lit("0"), "audiofile").alias("call"),
+                              F.concat("all_claims", "all_policies").alias("numbers")), "case-calls")
+    edges = (mentions.select("call", F.explode("numbers").alias("number"))
+             .withColumn("number", F.concat(F.lit("1"), "number")))
+    cases = connected_components(edges, "call", "number")
+    members = stored(mentions.select("call").distinct()
+                     .join(cases.withColumnRenamed("node", "call"), "call", "left")
+                     .select(F.expr("substring(call, 2)").alias("audiofile"),
+                             F.expr("substring(coalesce(component, call), 2)").alias("case_id")), "case-members")
+    sizes = stored(members.groupBy("case_id").agg(F.count(F.lit(1)).alias("case_size")), "case-sizes")
+    return members.join(sizes, "case_id").select("audiofile", "case_id", "case_size")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "callsift",
@@ -56,3 +56,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint folder for one run's tables."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table of this run under the shared folder and read it back.
+
+    This cuts the lineage, survives lost executors, and lets later joins on a
+    hot key be split, which a table still partitioned by that key would not.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
