@@ -9,13 +9,15 @@ Tokenizer files come from the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_table
-from . import packing, quality_rules, repeated_text, secret_scans, simhash_dedup
+from . import (html_text, packing, paragraph_dedup, quality_rules, repeated_text, secret_scans, sentencepiece_codec,
+               simhash_dedup, vector_dedup)
 
 
 def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +68,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
     docs = repeated_text.find_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", digest("text", "repeats").alias("d")).select("doc_id", "d.*")
+
+
+def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph that is a copy or near-copy of another: where it is, its cluster, and whether it stays."""
+    return paragraph_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links of cosine 0.95 or more, their group, and whether it is the one to keep."""
+    return vector_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = html_text.extract_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def sentencepiece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids (count and checksum) and whether decoding them gives the text back."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    coded = sentencepiece_codec.decode(sentencepiece_codec.encode(docs, model), model, into="decoded")
+    return coded.select("doc_id", F.expr("length(tokens) div 4").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"),
+                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
