@@ -6,7 +6,8 @@ band, put similar classes into common buckets: 14 bands miss one in 1,600 pairs
 of similarity 0.8, and fewer the more alike they are. In each bucket every class
 is compared with one of them, by exact Jaccard similarity. Classes linked so far
 need no more comparing among each other; those still apart in some bucket are
-compared with all others there. So clusters come out as if every pair of a bucket
+compared with all others there whose outline, a few bits of the shingle set,
+doesn't rule them out. So clusters come out as if every pair of a bucket
 had been compared, without listing the pairs of a large group.
 """
 
@@ -76,27 +77,41 @@ def _paragraphs(docs: DataFrame, id: str, text: str) -> DataFrame:
 
 
 def _shingles(docs: DataFrame, text: str, classes: DataFrame) -> DataFrame:
-    """``(class, shingles)``: the hashed shingle sets of these classes."""
+    """``(class, shingles, outline)``: the hashed shingle sets of these classes and their outlines.
+
+    An outline has the set's size and 256 bits, of which each shingle flips one.
+    """
     line = F.explode(F.split(F.col(text), "\n")).alias("line")
     words = F.btrim(F.regexp_replace("line", r"[\x20\x09-\x0D]+", " "))
     lines = docs.select(line).select(words.alias("line")).withColumn("class", F.xxhash64("line"))
     found = lines.join(classes, "class", "left_semi").dropDuplicates(["class"]).withColumn("words", F.split("line", " "))
-    return found.select("class", F.array_distinct(F.transform(
+    found = found.select("class", F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.size("words") - SHINGLE + 1),
         lambda i: F.xxhash64(F.array_join(F.slice("words", i, SHINGLE), " ")))).alias("shingles"))
+    bits = [F.expr(f"aggregate(shingles, 0L, (bits, x) -> if((x & 3) = {i}, bits ^ shiftleft(1L, cast((x >> 2) & 63 as int)), bits))")
+            for i in range(4)]
+    return found.withColumn("outline", F.struct(F.size("shingles").alias("n"), *[b.alias(f"bits{i}") for i, b in enumerate(bits)]))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, text: str, similarity: float) -> DataFrame:
-    """The pairs ``a, b`` of classes whose Jaccard similarity is high enough."""
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    sets = stored(_shingles(docs, text, stored(classes, "compared")), "shingles")
+def _may_be_similar(a: str, b: str, similarity: float) -> Column:
+    """False only for outlines of sets that can't be similar enough.
 
+    Sets differ in at least as many shingles as their outlines do in bits, and
+    similar ones in no more than this share of both sizes.
+    """
+    apart = sum((F.bit_count(F.col(f"{a}.bits{i}").bitwiseXOR(F.col(f"{b}.bits{i}"))) for i in range(1, 4)),
+                F.bit_count(F.col(f"{a}.bits0").bitwiseXOR(F.col(f"{b}.bits0"))))
+    return apart <= (1 - similarity) / (1 + similarity) * (F.col(f"{a}.n") + F.col(f"{b}.n")) + 1e-6
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` of classes whose Jaccard similarity is high enough."""
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("class").alias(name), F.col("shingles").alias(f"of_{name}"))
+        return sets.select(F.col("class").alias(name), F.col("shingles").alias(f"of_{name}"), F.col("outline").alias(f"like_{name}"))
 
-    common: Column = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
+    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where(_may_be_similar("like_a", "like_b", similarity))
             .where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
@@ -114,21 +129,23 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", sim
                                            F.min_by("class", F.xxhash64("class", "bucket")).alias("chosen"))
     buckets = stored(buckets.where("low < high").select("bucket", "chosen"), "buckets")
     members = stored(places.join(buckets, "bucket").distinct(), "bucket-members")
+    sets = stored(_shingles(docs, text, stored(members.select("class").distinct(), "compared")), "shingles")
     links = stored(_similar(members.where("class != chosen").select(F.col("class").alias("a"), F.col("chosen").alias("b")),
-                            docs, text, similarity), "paragraph-links")
+                            sets, similarity), "paragraph-links")
     groups = connected_components(links).withColumnRenamed("node", "class")
 
     def grouped(group: str, name: str) -> DataFrame:
         return groups.select(F.col("class").alias(name), F.col("component").alias(group))
 
     known = stored(members.join(grouped("group", "class"), "class", "left").join(grouped("chosen_group", "chosen"), "chosen", "left")
-                   .select("bucket", "class", F.coalesce("group", "class").alias("group"),
+                   .join(sets.select("class", "outline"), "class")
+                   .select("bucket", "class", "outline", F.coalesce("group", "class").alias("group"),
                            F.coalesce("chosen_group", "chosen").alias("chosen_group")), "grouped-members")
-    apart = stored(known.where("group != chosen_group").select("bucket", F.col("class").alias("a"), F.col("group").alias("a_group")),
-                   "members-apart")
-    others = known.select("bucket", F.col("class").alias("b"), F.col("group").alias("b_group"))
-    left = apart.join(others, "bucket").where("a_group != b_group").select("a", "b")
-    links = stored(links.unionByName(_similar(left, docs, text, similarity)), "all-paragraph-links")
+    apart, others = (known.select("bucket", F.col("class").alias(side), F.col("group").alias(f"{side}_group"),
+                                  F.col("outline").alias(f"like_{side}"), *more) for side, more in (("a", ["chosen_group"]), ("b", [])))
+    left = (apart.where("a_group != chosen_group").join(others, "bucket")
+            .where((F.col("a_group") != F.col("b_group")) & _may_be_similar("like_a", "like_b", similarity)).select("a", "b"))
+    links = stored(links.unionByName(_similar(left, sets, similarity)), "all-paragraph-links")
     clusters = connected_components(links).withColumnRenamed("node", "class")
     rows = stored(paragraphs.drop("bands").join(clusters, "class", "left")
                   .withColumn("cluster", F.coalesce("component", "class")).drop("class", "component"), "clustered")
