@@ -71,10 +71,10 @@ def typed_detail_columns(member: Callable[[str], tuple[Column, Column]], status:
         v, typ = member(key)
         flag("missing", key, typ.isNull())
         flag("type", key, typ.isNotNull() & (typ != "STRING"))
-        text = F.when(typ == "STRING", F.variant_get(v, "$", "string"))
+        value = F.when(typ == "STRING", F.variant_get(v, "$", "string"))
         if name in ("claim_number", "policy_number"):
-            text = F.when(~text.isin(MISSING_ID_MARKERS), text)
-        out[name] = text
+            value = F.when(~value.isin(MISSING_ID_MARKERS), value)
+        out[name] = value
 
     key, name = DETAIL_FCR_KEY
     v, typ = member(key)

@@ -10,9 +10,7 @@ unquoted keys and duplicate keys.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, functions as F
-from pyspark.sql import types as T
 
 
 def strict_json(text: Column) -> Column:
@@ -37,47 +35,6 @@ def object_keys(text: Column) -> Column:
     return F.array_sort(F.json_object_keys(text))
 
 
-def find_object_span(text: str | None) -> str | None:
-    """The only top-level ``{...}`` span of ``text``, or None.
-
-    Braces inside JSON strings within a span do not count. The span must be
-    closed and there must be no other brace outside it.
-    """
-    if text is None:
-        return None
-    depth = 0
-    in_string = escaped = False
-    start = -1
-    spans = []
-    for i, ch in enumerate(text):
-        if in_string:
-            if escaped:
-                escaped = False
-            elif ch == "\\":
-                escaped = True
-            elif ch == '"':
-                in_string = False
-            continue
-        if ch == "{":
-            if depth == 0:
-                start = i
-            depth += 1
-        elif ch == "}":
-            if depth == 0:
-                return None
-            depth -= 1
-            if depth == 0:
-                spans.append((start, i + 1))
-                if len(spans) > 1:
-                    return None
-        elif ch == '"' and depth > 0:
-            in_string = True
-    if depth != 0 or len(spans) != 1:
-        return None
-    return text[spans[0][0]:spans[0][1]]
-
-
-@F.pandas_udf(T.StringType())
-def object_span(texts: pd.Series) -> pd.Series:
-    """Arrow-batched wrapper of :func:`find_object_span`."""
-    return texts.map(find_object_span, na_action="ignore")
+def object_span(text: Column) -> Column:
+    """From the first ``{`` to the last ``}`` of the text, or NULL. Two objects give a span that no longer parses."""
+    return F.nullif(F.regexp_extract(text, r"(?s)\{.*\}", 0), F.lit(""))

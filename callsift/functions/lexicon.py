@@ -1,7 +1,7 @@
 """Cue-phrase lexicon: whole-word phrase counting and first-match lookup.
 
-The lexicon is a small configuration table (one row per phrase). It is read
-once, with a hard size bound, and compiled into literal regular expressions
+The lexicon is fixed configuration, a phrase per row, that does not grow with the
+calls; that is why it may be collected. It is read once and compiled into literal regular expressions
 so that every scan of transcript text stays inside the JVM.
 """
 
@@ -14,9 +14,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from .text import bounded, regex_literal
 
-# Refuse lexicons larger than this; the phrases become one literal pattern each.
-MAX_PHRASES = 5000
-
 KINDS = ("positive", "negative", "resolved", "followup", "intent", "channel")
 
 
@@ -28,18 +25,15 @@ class Lexicon:
     labels: dict[str, dict[str, str]] = field(default_factory=dict)
 
     @classmethod
-    def from_table(cls, cue_phrases: DataFrame, max_phrases: int = MAX_PHRASES) -> "Lexicon":
+    def from_table(cls, cue_phrases: DataFrame) -> "Lexicon":
         norm = F.lower(F.trim(F.col("phrase")))
         rows = (
             cue_phrases.select("kind", norm.alias("phrase"), "label", "phrase_id")
             .where(F.col("phrase") != "")
             .groupBy("kind", "phrase")
             .agg(F.min_by("label", "phrase_id").alias("label"))
-            .limit(max_phrases + 1)
             .collect()
         )
-        if len(rows) > max_phrases:
-            raise ValueError(f"cue-phrase lexicon exceeds {max_phrases} phrases")
         lex = cls()
         for r in sorted(rows, key=lambda r: (r["kind"], r["phrase"])):
             lex.phrases.setdefault(r["kind"], []).append(r["phrase"])

@@ -48,6 +48,11 @@ def collapse_ws(col: Column) -> Column:
     return F.regexp_replace(col, r"(?U)\s+", " ")
 
 
+def utc_date(instant: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(instant, F.current_timezone()))
+
+
 def sentences(col: Column) -> Column:
     """Split text into trimmed, non-empty sentences (array<string>)."""
     pieces = F.split(col, SENTENCE_SPLIT)
@@ -62,3 +67,7 @@ def nfc(texts: pd.Series) -> pd.Series:
             return s
         return unicodedata.normalize("NFC", s)
     return texts.map(one, na_action="ignore")
+
+
+# Otherwise the pass is repeated wherever its result is read.
+nfc = nfc.asNondeterministic()

@@ -7,7 +7,7 @@ from pyspark.sql.window import Window
 
 from ..functions.details import DETAIL_FIELD_NAMES, with_typed_details
 from ..functions.jsonparse import json_status, object_keys, object_span, strict_json
-from ..functions.text import strip_ws
+from ..functions.text import strip_ws, utc_date
 from ..schemas import MODEL_TASKS
 
 ANSWER_COLUMNS = ["audiofile", "task", "answer_id", "answered_at", "model", "answer"]
@@ -116,7 +116,7 @@ def retry_queue(calls: DataFrame, answers: DataFrame) -> DataFrame:
 
 def model_answer_errors(answers: DataFrame) -> DataFrame:
     """Daily failures of the model service by task and error kind, with the failure share."""
-    day = F.to_date(F.col("answered_at"))
+    day = utc_date(F.col("answered_at"))
     per_error = (answers.groupBy(day.alias("day"), "task", "error")
                  .agg(F.count(F.lit(1)).alias("n")))
     attempts = F.sum("n").over(Window.partitionBy("day", "task"))

@@ -87,6 +87,18 @@ def promoter_score_by_week(calls: DataFrame, typed: DataFrame) -> DataFrame:
         F.avg("first_call_resolution").alias("mean_fcr"))
 
 
+def representative_trend_by_week(calls: DataFrame, typed: DataFrame) -> DataFrame:
+    """Per representative and week: calls, mean promoter score, and the share of good ones among rated calls."""
+    rated = rated_calls(calls, typed.select("audiofile", F.trim("representative").alias("representative"),
+                                            "net_promoter_score", "call_quality"))
+    per_call = (rated.where(F.col("representative").isNotNull())
+                .select("representative", week_of(F.col("datetime")).alias("week"), "audiofile",
+                        "net_promoter_score", "call_quality").distinct())
+    return per_call.groupBy("representative", "week").agg(
+        F.count(F.lit(1)).alias("calls"), F.avg("net_promoter_score").alias("mean_nps"),
+        F.avg((F.col("call_quality") == "Good").cast("int")).alias("good_share"))
+
+
 def quality_by_intent(typed: DataFrame) -> DataFrame:
     """Cross-tab of model call quality by intent, with the share within each intent."""
     cells = (typed.select(F.trim("call_intent").alias("call_intent"), "call_quality")

@@ -30,6 +30,8 @@ from ..operators.answers import sentiment_value
 from ..operators.prompts import details_prompt, label_prompt, summary_prompt
 from ..schemas import (FINAL_COLUMNS, FINAL_TABLE, LABELLED_COLUMNS, LABELLED_TABLE, MAX_FILE_NAME_CHARS,
                        RAW_COLUMNS, RAW_TABLE)
+from ..session import read_if_written
+from ..sources import catalog
 from ..sources.landing import current_landings, parse_landed_files, records_of
 
 STAGES = ("raw", "labelled", "final")
@@ -62,7 +64,15 @@ def conform_schema(calls: DataFrame) -> DataFrame:
 
 
 def enrich_calls(labelled: DataFrame, model) -> DataFrame:
-    """Final-table rows: copied columns, parsed details, summary and sentiment.
+    """Final-table rows: copied columns, parsed details, summary and sentiment."""
+    return with_details_status(labelled, model).select(*FINAL_COLUMNS)
+
+
+def with_details_status(labelled: DataFrame, model) -> DataFrame:
+    """The final-table rows and ``details_status``, how the details answer parsed.
+
+    Details are asked for whenever there is a conversation; where its labelled
+    form is missing, the conversation itself goes into the request.
 
     Rows whose file name is too long for the final table are dropped here;
     :func:`refused_rows` lists them. Columns are selected by name, so the
@@ -70,7 +80,7 @@ def enrich_calls(labelled: DataFrame, model) -> DataFrame:
     """
     rows = labelled.where(accepted_name(F.col("audiofile")))
     present = F.col("conversation").isNotNull()
-    rows = rows.withColumn("_details_prompt", F.when(present, details_prompt(F.col("extracted_info"))))
+    rows = rows.withColumn("_details_prompt", F.when(present, details_prompt(F.coalesce("extracted_info", "conversation"))))
     rows = rows.withColumn("_summary_prompt", F.when(present, summary_prompt(F.col("conversation"))))
     rows = rows.withColumn("_sentiment_prompt", F.when(present, F.col("conversation")))
     rows = model.answer_tasks(rows, {"details": ("_details_prompt", "_details"),
@@ -86,7 +96,8 @@ def enrich_calls(labelled: DataFrame, model) -> DataFrame:
         F.when(present, strict_json(F.col("_details"))).alias("call_details"),
         F.when(present, F.col("_summary")).alias("call_summary"),
         F.when(present, sentiment_value(F.col("_sentiment"))).alias("call_sentiment"),
-        F.lit(None).cast("double").alias("reponse_given"))
+        F.lit(None).cast("double").alias("reponse_given"),
+        json_status(F.col("_details"), strict_json(F.col("_details"))).alias("details_status"))
 
 
 def refused_rows(labelled: DataFrame) -> DataFrame:
@@ -94,15 +105,6 @@ def refused_rows(labelled: DataFrame) -> DataFrame:
     return labelled.where(~accepted_name(F.col("audiofile")))
 
 
-def details_parse_failures(final: DataFrame, labelled: DataFrame, model) -> DataFrame:
-    """Details answers that did not parse strictly, for the run report."""
-    rows = labelled.where(accepted_name(F.col("audiofile")) & F.col("conversation").isNotNull())
-    rows = rows.withColumn("_p", details_prompt(F.col("extracted_info")))
-    rows = model.answer(rows, "details", "_p", "_details")
-    status = json_status(F.col("_details"), strict_json(F.col("_details")))
-    return rows.select("audiofile", status.alias("status")).where(F.col("status") != "object")
-
-
 def winning_records(landed: DataFrame) -> DataFrame:
     """Upsert semantics in one pass: the last record per audiofile over all landings.
 
@@ -150,10 +152,7 @@ class Warehouse:
         return base if run_id is None else os.path.join(base, f"run_id={run_id}")
 
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path("_commits"))
-        except Exception:
-            return None
+        return read_if_written(self.spark, self.path("_commits"))
 
     def committed(self, run_id: str, stage: str) -> bool:
         log = self.commits()
@@ -187,11 +186,9 @@ class Warehouse:
         log = self.commits()
         if log is None:
             return None
-        runs = [r["run_id"] for r in log.where(F.col("stage") == stage).select("run_id").distinct().collect()]
-        if not runs:
-            return None
-        df = self.spark.read.parquet(self.path(TABLE_OF_STAGE[stage]))
-        return df.where(F.col("run_id").isin(runs)).drop("run_id")
+        df = read_if_written(self.spark, self.path(TABLE_OF_STAGE[stage]))
+        runs = log.where(F.col("stage") == stage).select("run_id").distinct()
+        return None if df is None else df.join(runs, "run_id", "left_semi").drop("run_id")
 
     def counts(self) -> dict[str, int]:
         out = {}
@@ -237,14 +234,24 @@ def load_data(spark: SparkSession, landed: DataFrame, model, root: str, run_id:
     if not wh.committed(run_id, "final"):
         refused = refused_rows(labelled)
         refused.write.mode("overwrite").parquet(os.path.join(root, "_refused", f"run_id={run_id}"))
-        wh.write("final", run_id, enrich_calls(labelled, model))
-    final = wh.read_run("final", run_id).select(*FINAL_COLUMNS)
+        wh.write("final", run_id, with_details_status(labelled, model))
+    written = wh.read_run("final", run_id)
+    final = written.select(*FINAL_COLUMNS)
     report.refused_rows = refused_rows(labelled).count()
-    report.details_not_parsed = details_parse_failures(final, labelled, model).count()
+    report.details_not_parsed = written.where(F.col("details_status") == "invalid").count()
     report.rows = wh.committed_rows(run_id)
     return final, report
 
 
+def load_tables(spark: SparkSession, landed: DataFrame, model, root: str) -> RunReport:
+    """One run into the catalog's raw, labelled and final tables, created anew and readable by name."""
+    catalog.reset_tables(spark, root)
+    _, report = load_data(spark, landed, model, root)
+    for stage, table in TABLE_OF_STAGE.items():
+        catalog.append(Warehouse(spark, root).read_run(stage, report.run_id), table)
+    return report
+
+
 def rerun_counts(spark: SparkSession, landed: DataFrame, model, root: str, runs: int = 3,
                  reprocess_all: bool = True) -> DataFrame:
     """Rows held by each table after 1..``runs`` successive runs on the same files."""
@@ -291,10 +298,9 @@ def load_new_files(spark: SparkSession, landed_batch: DataFrame, root: str, run_
     the same ``run_id`` rewrites its own folders rather than adding to them.
     """
     loaded_path = os.path.join(root, "_loaded")
-    try:
-        done = spark.read.parquet(loaded_path).where(F.col("run_id") != run_id).select("file_name", "content_sha")
-    except Exception:
-        done = spark.createDataFrame([], "file_name string, content_sha string")
+    log = read_if_written(spark, loaded_path)
+    done = (spark.createDataFrame([], "file_name string, content_sha string") if log is None
+            else log.where(F.col("run_id") != run_id).select("file_name", "content_sha"))
     fresh = first_landings(landed_batch).join(done, ["file_name", "content_sha"], "left_anti")
     parsed = parse_landed_files(fresh)
     rows = records_of(parsed, "file_name")

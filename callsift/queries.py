@@ -14,9 +14,9 @@ from .operators import answers as A
 from .operators import cases, claims, predict, prompts, reports, reviews, rules, sampling, search, sketches
 from .plans import pipeline as P
 from .plans.models import LoggedModel
-from .schemas import FINAL_COLUMNS, RAW_COLUMNS
+from .schemas import FINAL_COLUMNS, FINAL_TABLE, LABELLED_TABLE, RAW_COLUMNS, RAW_TABLE
 from .session import scratch_path
-from .sources import landing as L
+from .sources import catalog, landing as L
 from .sources.tables import Tables
 
 
@@ -326,3 +326,57 @@ def upsert_final_calls(spark: SparkSession, folder: str) -> DataFrame:
     wh = P.Warehouse(spark, scratch_path(spark, "upsert_final_calls"))
     labelled = wh.write("labelled", "0", P.label_calls(winners, model))
     return wh.write("final", "0", P.enrich_calls(labelled, model)).select(*FINAL_COLUMNS)
+
+
+# -- the pipeline's tables by name ---------------------------------------------------------------
+
+def _load_tables(spark: SparkSession, folder: str) -> None:
+    t = _tables(spark, folder)
+    P.load_tables(spark, t.landed_files, LoggedModel(t.model_answers), scratch_path(spark, "tables"))
+
+
+def table_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared columns of the three tables, with the rows each held before and after emptying them."""
+    _load_tables(spark, folder)
+    before = {stage: spark.table(name).count() for stage, name in P.TABLE_OF_STAGE.items()}
+    catalog.reset_tables(spark, scratch_path(spark, "tables"))
+    rows = [(stage, i, column["col_name"], column["data_type"], before[stage], spark.table(name).count())
+            for stage, name in P.TABLE_OF_STAGE.items()
+            for i, column in enumerate(spark.sql(f"DESCRIBE TABLE {name}").collect(), 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, "
+                                       "rows_before bigint, rows_after bigint")
+
+
+def table_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after the parsed landings are appended to the stored calls, duplicates kept."""
+    t = _tables(spark, folder)
+    catalog.reset_tables(spark, scratch_path(spark, "tables"), (RAW_TABLE,))
+    catalog.append(t.call_transcripts, RAW_TABLE)
+    catalog.append(L.ingest_landed_csv(t.landed_files), RAW_TABLE)
+    return spark.table(RAW_TABLE)
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of the three tables after a load, under common column names."""
+    _load_tables(spark, folder)
+    raw = spark.table(RAW_TABLE).withColumn("table_name", F.lit("raw"))
+    labelled = (spark.table(LABELLED_TABLE).withColumn("table_name", F.lit("labelled"))
+                .withColumnRenamed("extracted_info", "labelled_text"))
+    final = spark.table(FINAL_TABLE).withColumn("table_name", F.lit("final")).withColumnsRenamed({
+        "audio_file_name": "audiofile", "raw_conversation": "conversation",
+        "audio_full_file_path": "presigned_url_path", "prompted_conversation": "labelled_text"})
+    return (raw.unionByName(labelled, allowMissingColumns=True).unionByName(final, allowMissingColumns=True)
+            .select("table_name", *RAW_COLUMNS, "oneshort_prompt", "labelled_text", "call_details", "call_summary",
+                    "call_sentiment", "reponse_given"))
+
+
+def insert_select(spark: SparkSession, folder: str) -> DataFrame:
+    """The final table of a load after the enriched call history is inserted into nine of its ten columns."""
+    _load_tables(spark, folder)
+    catalog.insert_final(spark, enrich_calls(spark, folder))
+    return spark.table(FINAL_TABLE)
+
+
+def representative_trend_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return reports.representative_trend_by_week(t.call_transcripts, _typed(t))

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..functions.text import utc_date
 from ..schemas import RAW_COLUMNS
 
 # One CSV field: a quoted field with doubled inner quotes, or an unquoted run.
-FIELD = r'"[^"]*(?:""[^"]*)*"|[^,"\r\n]*'
-# Records with more fields than this are refused (keeps the regex shallow).
-MAX_FIELDS = 32
-RECORD = r"(?:(?:" + FIELD + r"),){0," + str(MAX_FIELDS - 1) + r"}(?:" + FIELD + r")\r?\n"
+# The possessive repeats run in a loop, so no text is too long or too quoted.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+'
+RECORD = r"(?:(?:" + FIELD + r"),)*+(?:" + FIELD + r")\r?\n"
 FIELD_WITH_DELIMITER = r"(" + FIELD + r"),"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -103,11 +103,7 @@ def parse_landed_files(files: DataFrame) -> DataFrame:
     pos = {c: F.col(f"_pos_{c}") for c in RAW_COLUMNS}
 
     def value(r: Column, c: str) -> Column:
-        v = _unquote(F.get(r, pos[c]))
-        if c in ("datetime", "duration"):
-            # A typed column cannot hold an empty string: "" reads as NULL.
-            v = F.when(v != "", v)
-        return v
+        return _unquote(F.get(r, pos[c]))
 
     counts_ok = F.forall("records", lambda r: F.size(r) == len(RAW_COLUMNS))
     dates_ok = F.forall("records", lambda r: value(r, "datetime").isNull() | (
@@ -150,7 +146,8 @@ def rejected_files(landed: DataFrame) -> DataFrame:
 def csv_infer_schema(landed: DataFrame) -> DataFrame:
     """Inferred type of each header column of each current landing."""
     split = split_files(current_landings(landed))
-    usable = split.where(F.col("complete") & F.forall("records", lambda r: F.size(r) == F.size("header")))
+    fields = len(RAW_COLUMNS)
+    usable = split.where(F.col("complete") & (F.size("header") == fields) & F.forall("records", lambda r: F.size(r) == fields))
     cols = usable.select("file_name", "records", F.posexplode("header").alias("i", "column_name"))
     values = F.filter(F.transform("records", lambda r: _unquote(F.get(r, F.col("i")))),
                       lambda v: v.isNotNull() & (v != ""))
@@ -167,7 +164,7 @@ def late_landed_calls(landed: DataFrame, threshold_days: int = 7) -> DataFrame:
     """Records whose file landed more than ``threshold_days`` after the call took place."""
     parsed = parse_landed_files(current_landings(landed))
     rows = records_of(parsed, "file_name", "landed_at")
-    lag = F.datediff(F.to_date("landed_at"), F.col("datetime"))
+    lag = F.datediff(utc_date(F.col("landed_at")), F.col("datetime"))
     return (rows.where(F.col("datetime").isNotNull())
             .select("file_name", "audiofile", "datetime", "landed_at", lag.alias("lag_days"))
             .where(F.col("lag_days") > threshold_days))

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..session import read_if_written
+
 
 def batch_path(root: str, name: str, batch_id: int) -> str:
     return os.path.join(root, name, f"batch_id={batch_id}")
@@ -19,12 +21,10 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
 def read_log(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
     """All batches written so far under ``root/name`` (empty when none)."""
     path = os.path.join(root, name)
-    try:
+    if schema is None:
         return spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema + ", batch_id int")
+    written = read_if_written(spark, path)
+    return spark.createDataFrame([], schema + ", batch_id int") if written is None else written
 
 
 def before(df: DataFrame, batch_id: int) -> DataFrame:
