@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,8 @@ from ..session import stored
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
-# Words a task remembers the ids of; it starts afresh beyond that.
-REMEMBERED_WORDS = 300_000
+# Words a Python worker remembers the ids of, across its tasks; it starts afresh beyond that.
+REMEMBERED_WORDS = 500_000
 
 
 class WordTokens:
@@ -52,13 +53,18 @@ class WordTokens:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@cache
+def _word_tokens(tokenizer_file: str) -> WordTokens:
+    return WordTokens(tokenizer_file)
+
+
 def tokenized(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text",
               end_token: int = END_TOKEN) -> DataFrame:
     """``id``, ``tokens`` (binary, four bytes each, the end token last), and its place: ``partition``, ``before``."""
     end = np.array([end_token], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, partition, before = WordTokens(tokenizer_file), TaskContext.get().partitionId(), 0
+        words, partition, before = _word_tokens(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             for i in range(0, len(batch), 500):
                 some = batch.iloc[i:i + 500]
