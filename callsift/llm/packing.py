@@ -10,6 +10,7 @@ side. Only the last sequence can be short.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,6 +26,8 @@ END_TOKEN = 2
 # Words a Python worker remembers the ids of, across its tasks; it starts afresh beyond that.
 REMEMBERED_WORDS = 500_000
 
+PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
+
 
 class WordTokens:
     """Token ids of texts, as little-endian unsigned 32-bit numbers, encoding each word once.
@@ -38,7 +41,21 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
+        # Where lower-casing is all that happens to plain words, the model alone is enough, and much faster.
+        sample = ["Hello,", "WORLD", "unbelievable."]
+        whole = self.tokenizer.encode_batch(sample, add_special_tokens=False)
+        self.plain = [self._plain(word) for word in sample] == [np.array(x.ids, "<u4").tobytes() for x in whole]
+
+    def _plain(self, word: str) -> bytes:
+        letters, mark = PLAIN_WORD.fullmatch(word).groups()
+        letters = letters.lower()
+        if letters not in self.known:
+            self.known[letters] = np.array([x.id for x in self.model.tokenize(letters)], "<u4").tobytes()
+        if mark and mark not in self.known:
+            self.known[mark] = np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.known[letters] + self.known.get(mark, b"")
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
@@ -46,6 +63,9 @@ class WordTokens:
             new = list({word for word in words if word not in self.known})
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known, new = {"": b""}, list(set(words) - {""})
+            if self.plain:
+                self.known.update({word: self._plain(word) for word in new if PLAIN_WORD.fullmatch(word)})
+                new = [word for word in new if word not in self.known]
             for i in range(0, len(new), 10_000):
                 some = new[i:i + 10_000]
                 for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
