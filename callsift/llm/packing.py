@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from struct import pack as pack_numbers
 
 import numpy as np
 import pandas as pd
@@ -24,13 +25,15 @@ from ..session import stored
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
 # Words a Python worker remembers the ids of, across its tasks; it starts afresh beyond that.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 
-PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
+# Latin letters, then ASCII marks other than the apostrophe, which tokenizers treat in ways of their own.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+LETTERS = [chr(c) for c in range(256) if chr(c).isalpha() and PLAIN_WORD.fullmatch(chr(c))]
 
 
-class WordTokens:
-    """Token ids of texts, as little-endian unsigned 32-bit numbers, encoding each word once.
+class WordTokens(dict):
+    """Token ids of words, as little-endian unsigned 32-bit numbers, each encoded when first asked for.
 
     This gives the tokenizer's own ids as long as it neither joins nor changes
     anything across a blank or line break, which holds for tokenizers that drop
@@ -40,37 +43,49 @@ class WordTokens:
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {"": b""}
-        # Where lower-casing is all that happens to plain words, the model alone is enough, and much faster.
-        sample = ["Hello,", "WORLD", "unbelievable."]
-        whole = self.tokenizer.encode_batch(sample, add_special_tokens=False)
-        self.plain = [self._plain(word) for word in sample] == [np.array(x.ids, "<u4").tobytes() for x in whole]
-
-    def _plain(self, word: str) -> bytes:
-        letters, mark = PLAIN_WORD.fullmatch(word).groups()
-        letters = letters.lower()
-        if letters not in self.known:
-            self.known[letters] = np.array([x.id for x in self.model.tokenize(letters)], "<u4").tobytes()
-        if mark and mark not in self.known:
-            self.known[mark] = np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes()
-        return self.known[letters] + self.known.get(mark, b"")
+        # Where plain words are only rewritten letter by letter, the model alone is enough, and much faster.
+        self.letters = str.maketrans({letter: self._rewritten(letter) for letter in LETTERS})
+        self.lettered: dict[str, bytes] = {}
+        self.plain = True
+        self.plain = all(self[word] == self._whole(word) for word in
+                         ["".join(LETTERS), "Hello,", "WORLD", "unbelievable...", "Été$%", "straße&&&"])
+        self.clear()
+
+    def _rewritten(self, letter: str) -> str:
+        """A letter as the model gets to see it."""
+        if self.tokenizer.normalizer:
+            letter = self.tokenizer.normalizer.normalize_str(letter)
+        if self.tokenizer.pre_tokenizer:
+            letter = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+        return letter
+
+    def _whole(self, word: str) -> bytes:
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return pack_numbers(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        if self.plain and (found := PLAIN_WORD.fullmatch(word)):
+            letters, marks = found.groups()
+            letters = letters.translate(self.letters)
+            if not (coded := self.lettered.get(letters)):
+                ids = [token.id for token in self.model.tokenize(letters)]
+                coded = self.lettered[letters] = pack_numbers(f"<{len(ids)}I", *ids)
+            if marks:
+                coded += self[marks]
+        else:
+            coded = self._whole(word)
+        self[word] = coded
+        return coded
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = list({word for word in words if word not in self.known})
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known, new = {"": b""}, list(set(words) - {""})
-            if self.plain:
-                self.known.update({word: self._plain(word) for word in new if PLAIN_WORD.fullmatch(word)})
-                new = [word for word in new if word not in self.known]
-            for i in range(0, len(new), 10_000):
-                some = new[i:i + 10_000]
-                for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                    self.known[word] = np.array(coded.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+            if len(self) > REMEMBERED_WORDS:
+                self.clear()
+                self.lettered.clear()
+            yield b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @cache
