@@ -13,6 +13,9 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
+from string import punctuation
+from struct import pack as pack_numbers
 
 import numpy as np
 import pandas as pd
@@ -25,7 +28,7 @@ SPACE = "▁"
 UNKNOWN, CONTROL, USER_DEFINED, BYTE = 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 # Words a task remembers the ids of; it starts afresh beyond that.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -112,7 +115,10 @@ class Codec:
         model = PieceModel.read(path)
         self.tokenizer = model.tokenizer()
         self.by_word = model.words_apart()
+        self.marks_apart = not any(a.isalpha() and b in punctuation for p, _, kind in model.pieces
+                                   if kind not in (UNKNOWN, CONTROL, BYTE) for a, b in pairwise(p))
         self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
         self.add_prefix = model.add_prefix
         self.shown = [bytes([int(p[3:-1], 16)]) if kind == BYTE else p.replace(SPACE, " ").encode() for p, _, kind in model.pieces]
         if self.by_word:
@@ -124,13 +130,36 @@ class Codec:
             # Only SentencePiece itself puts no marker before an empty text.
             return [np.array(e.ids if t else [], np.uint32) for t, e in
                     zip(texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))]
-        split = [re.findall(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+", SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [self._words(text) if text else [] for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = list({word for words in split for word in words if word not in self.known})
-        for word, coded in zip(new, self.word_tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in split]
+            self.known, self.marks = {}, {}
+        stems = {word: self._stem(word) for word in set().union(*split).difference(self.known)}
+        self._learn(self.known, set(stems.values()).difference(self.known), SPACE)
+        ends = {word: word[len(stem):] for word, stem in stems.items() if word != stem}
+        self._learn(self.marks, set(ends.values()).difference(self.marks), "")
+        self.known.update({word: self.known[stems[word]] + self.marks[end] for word, end in ends.items()})
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+
+    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
+        """Encode new words, each with what comes before it unless it starts a line."""
+        new = list(words)
+        marked = [word if word.startswith("\n") else before + word for word in new]
+        for word, coded in zip(new, self.word_tokenizer.encode_batch_fast(marked, add_special_tokens=False)):
+            ids = coded.ids
+            known[word] = pack_numbers(f"<{len(ids)}I", *ids)
+
+    def _stem(self, word: str) -> str:
+        """The word without the marks after its last letter, where the model never joins the two."""
+        stem = word.rstrip(punctuation) if self.marks_apart else word
+        return stem if stem[-1:].isalpha() else word
+
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        """The text cut before each run of blanks and each line break; of every run, the first blank is left out."""
+        if SPACE in text or text.startswith(" ") or "  " in text:
+            runs = re.findall(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*", SPACE + text.replace(" ", SPACE))
+            return [run.removeprefix(SPACE) for run in runs]
+        return text.replace("\n", " \n").split(" ")
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.shown.__getitem__, ids.tolist())).decode("utf-8", "replace")
