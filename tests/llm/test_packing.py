@@ -10,7 +10,7 @@ from callsift.llm.packing import default_tokenizer, pack, sequences
 
 
 def test_pieces_hold_each_documents_tokens_once_and_fill_the_sequences(spark):
-    texts = odd_texts() + ["it's <|endoftext|> here", "a ̈ Σ ΑΣ"]
+    texts = odd_texts() + ["it's <|endoftext|> here", "a ̈ Σ ΑΣ", "Été$%, Ã±a ñ a. ... don't. x.y 5."]
     plain = Tokenizer.from_file(default_tokenizer())
     pieces = pack(documents(spark, texts).repartition(5), default_tokenizer(), sequence_tokens=64)
     rows = sorted(pieces.collect(), key=lambda r: (r["doc_id"], r["start"]))

@@ -11,7 +11,7 @@ from corpus_rows import documents, odd_texts
 
 from callsift.llm.sentencepiece_codec import Codec, decode, encode, mismatches
 
-TEXTS = [t or "" for t in odd_texts()] + ["  two  spaces ", "\n\n a\n b", "▁x ▁", "é̈ \U0001F600", "<s> </s>", "a\tb\x00c", "x" * 500, "<0x0A>"]
+TEXTS = [t or "" for t in odd_texts()] + ["  two  spaces ", "\n\n a\n b", "▁x ▁", "é̈ \U0001F600", "<s> </s>", "a\tb\x00c", "x" * 500, "<0x0A>", "a. b,, c_1. 5. x.y... ,", "\n. a.\n b"]
 
 
 @pytest.fixture(scope="module")
