@@ -9,6 +9,12 @@ need no more comparing among each other; those still apart in some bucket are
 compared with all others there whose outline, a few bits of the shingle set,
 doesn't rule them out. So clusters come out as if every pair of a bucket
 had been compared, without listing the pairs of a large group.
+
+Passages repeated inside otherwise different paragraphs are found by smaller
+units. A paragraph is cut between two words wherever their hash is lower than
+those near it, so a passage is cut alike wherever it stands, but for its edges.
+Units are 7 words or more, 10 on average, and too short to stay similar when a
+word changes, so equal ones are looked for; those beside a changed word still match.
 """
 
 from __future__ import annotations
@@ -28,14 +34,31 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 14
 ROWS = 4
+# A passage ends where the hash is lowest among this many places on either side.
+REACH = 6
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _signatures(words: list[list[bytes]]) -> np.ndarray:
+def _passages(words: list[bytes], codes: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], ...]:
+    """Per paragraph the hashes, first words and sizes of the passages it is cut into."""
+    stop = np.cumsum(sizes)
+    ranks = (codes * np.uint64(0x9E3779B97F4A7C15) ^ np.roll(codes, -1)) * np.uint64(0xBF58476D1CE4E5B9) | np.uint64(1)
+    ranks[stop - 1] = 0
+    edge = np.zeros(REACH, np.uint64)
+    around = np.concatenate([edge, ranks, edge])
+    before, after = (np.minimum.reduce([around[i:i + len(ranks)] for i in range(first, first + REACH)]) for first in (0, REACH + 1))
+    ends = np.flatnonzero((ranks < before) & (ranks <= after) | (ranks == 0)) + 1
+    begins = np.concatenate([[0], ends[:-1]])
+    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[a:b]), 42) for a, b in zip(begins.tolist(), ends.tolist())],
+                      np.uint64).view(np.int64)
+    last = np.searchsorted(ends, stop)
+    first_words = begins - (stop - sizes)[np.searchsorted(stop, ends)]
+    return tuple(np.split(x, last[:-1] + 1) for x in (hashes, first_words, ends - begins))
+
+
+def _signatures(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """One row of band hashes per paragraph."""
-    sizes = np.array([len(w) for w in words])
-    codes = np.fromiter((zlib.crc32(w) for some in words for w in some), np.uint64)
     shingles = np.zeros(len(codes), np.uint64)
     for i in range(SHINGLE):
         # Shingles that run into the next paragraph are dropped below.
@@ -47,7 +70,7 @@ def _signatures(words: list[list[bytes]]) -> np.ndarray:
     start = np.cumsum(sizes - SHINGLE + 1) - (sizes - SHINGLE + 1)
     bands = []
     for band in range(BANDS):
-        code = np.full(len(words), band, np.uint64)
+        code = np.full(len(sizes), band, np.uint64)
         for factor in _FACTORS[band * ROWS:(band + 1) * ROWS]:
             mixed = shingles * factor
             code = (code ^ np.minimum.reduceat(mixed ^ mixed >> np.uint64(32), start)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -57,7 +80,7 @@ def _signatures(words: list[list[bytes]]) -> np.ndarray:
 
 
 def _paragraphs(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """``(id, paragraph, n_words, class, bands)`` of each line with a shingle; lines are numbered from 0."""
+    """``(id, paragraph, n_words, class, bands)`` of each line with a shingle, and its passages; lines are numbered from 0."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 500):
@@ -68,12 +91,17 @@ def _paragraphs(docs: DataFrame, id: str, text: str) -> DataFrame:
                 if found:
                     ids, numbers, words = zip(*found)
                     classes = np.array([xxhash.xxh64_intdigest(b" ".join(w), 42) for w in words], np.uint64).view(np.int64)
-                    yield pd.DataFrame({"id": ids, "paragraph": numbers, "n_words": [len(w) for w in words],
-                                        "class": classes, "bands": list(_signatures(words))})
+                    sizes, flat = np.array([len(w) for w in words]), [w for some in words for w in some]
+                    codes = np.fromiter(map(zlib.crc32, flat), np.uint64, len(flat))
+                    passages, first_words, lengths = _passages(flat, codes, sizes)
+                    yield pd.DataFrame({"id": ids, "paragraph": numbers, "n_words": sizes, "class": classes,
+                                        "bands": list(_signatures(codes, sizes)), "passages": passages,
+                                        "first_words": first_words, "lengths": lengths})
 
     kind = docs.schema[id].dataType.simpleString()
     return (docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-            .mapInPandas(find, f"id {kind}, paragraph int, n_words int, class long, bands array<long>"))
+            .mapInPandas(find, f"id {kind}, paragraph int, n_words int, class long, bands array<long>, "
+                                f"passages array<long>, first_words array<int>, lengths array<int>"))
 
 
 def _shingles(docs: DataFrame, text: str, classes: DataFrame) -> DataFrame:
@@ -115,14 +143,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """One row per paragraph that has a copy or near-copy anywhere, in its own document too.
-
-    Columns: ``id``, ``paragraph`` (its line, from 0), ``n_words``, ``cluster_id``
-    and ``cluster_paragraph`` (the cluster's first paragraph by id and line), and
-    ``kept``, true for that first one. Clusters are all that links reach. NULL and
-    empty texts have no paragraphs; NULL ids come before all others.
-    """
+def _clustered(docs: DataFrame, id: str, text: str, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """All paragraphs with their ``cluster``, and the ``first`` place of each cluster of several."""
     paragraphs = stored(_paragraphs(docs, id, text), "paragraphs")
     places = paragraphs.select("class", F.explode("bands").alias("bucket"))
     buckets = places.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"),
@@ -151,10 +173,59 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", sim
                   .withColumn("cluster", F.coalesce("component", "class")).drop("class", "component"), "clustered")
     first = stored(rows.groupBy("cluster").agg(F.min(F.struct("id", "paragraph")).alias("first"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1"), "clusters")
+    return rows, first
+
+
+def _is_first(*more: str) -> Column:
+    same = F.col("id").eqNullSafe(F.col("first.id"))
+    for name in ("paragraph", *more):
+        same &= F.col(name) == F.col(f"first.{name}")
+    return same
+
+
+def _paragraph_rows(rows: DataFrame, first: DataFrame, id: str) -> DataFrame:
     return (rows.join(first, "cluster")
             .select(F.col("id").alias(id), "paragraph", "n_words", F.col("first.id").alias("cluster_id"),
-                    F.col("first.paragraph").alias("cluster_paragraph"),
-                    (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("paragraph") == F.col("first.paragraph"))).alias("kept")))
+                    F.col("first.paragraph").alias("cluster_paragraph"), _is_first().alias("kept")))
+
+
+def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """One row per paragraph that has a copy or near-copy anywhere, in its own document too.
+
+    Columns: ``id``, ``paragraph`` (its line, from 0), ``n_words``, ``cluster_id``
+    and ``cluster_paragraph`` (the cluster's first paragraph by id and line), and
+    ``kept``, true for that first one. Clusters are all that links reach. NULL and
+    empty texts have no paragraphs; NULL ids come before all others.
+    """
+    return _paragraph_rows(*_clustered(docs, id, text, similarity), id)
+
+
+def repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``near_duplicates``, and one per passage that repeats inside otherwise different paragraphs.
+
+    Two more columns tell where a passage begins: ``first_word``, counted from 0 in
+    its paragraph, and ``cluster_word``, the same of the first passage equal to it.
+    Both are NULL for whole paragraphs. Paragraphs that aren't kept have no rows for
+    their passages, as they repeat as a whole. A long passage has several rows.
+    """
+    rows, first = _clustered(docs, id, text, similarity)
+    parts = F.explode(F.arrays_zip("passages", "first_words", "lengths")).alias("part")
+    passages = stored(rows.join(first, "cluster", "left")
+                      .select("cluster", "id", "paragraph", (F.col("first").isNull() | _is_first()).alias("stays"), parts)
+                      .select("cluster", "id", "paragraph", "stays", F.col("part.passages").alias("passage"),
+                              F.col("part.first_words").alias("first_word"), F.col("part.lengths").alias("n_words")), "passages")
+    # Within one cluster only a passage that its paragraph itself repeats is news.
+    begin = F.when(F.col("stays"), F.col("first_word"))
+    repeated = stored(passages.groupBy("passage").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"),
+                                                      F.min(begin).alias("begin"), F.max(begin).alias("end"))
+                      .where("low < high or begin < end").select("passage"), "repeated-passages")
+    found = stored(passages.where("stays").join(repeated, "passage").drop("cluster", "stays"), "passage-places")
+    earliest = stored(found.groupBy("passage").agg(F.min(F.struct("id", "paragraph", "first_word")).alias("first")), "first-passages")
+    inside = (found.join(earliest, "passage")
+              .select(F.col("id").alias(id), "paragraph", "n_words", F.col("first.id").alias("cluster_id"),
+                      F.col("first.paragraph").alias("cluster_paragraph"), _is_first("first_word").alias("kept"),
+                      "first_word", F.col("first.first_word").alias("cluster_word")))
+    return _paragraph_rows(rows, first, id).unionByName(inside, allowMissingColumns=True)
 
 
 def drop_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:

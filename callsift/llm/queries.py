@@ -71,8 +71,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every paragraph that is a copy or near-copy of another: where it is, its cluster, and whether it stays."""
-    return paragraph_dedup.near_duplicates(read_table(spark, folder, "documents"))
+    """Every paragraph that is a copy or near-copy of another, and every passage repeated inside others: where, its cluster, whether it stays."""
+    return paragraph_dedup.repeats(read_table(spark, folder, "documents"))
 
 
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 from corpus_rows import documents, odd_texts, words
 
-from callsift.llm.paragraph_dedup import drop_repeats, near_duplicates
+from callsift.llm.paragraph_dedup import drop_repeats, near_duplicates, repeats
 
 
 def _texts():
@@ -51,3 +51,21 @@ def test_first_paragraphs_stay(spark):
     got = drop_repeats(docs)
     assert {r["doc_id"]: r["text"] for r in got.collect()} == {0: f"one\n{passage}\nend", 1: "", 2: None, 3: ""}
     assert got.columns == docs.columns and drop_repeats(docs.limit(0)).count() == 0
+
+
+def test_passages_inside_different_paragraphs(spark):
+    passage = words(5, 60)
+    line = " ".join([*words(6, 150), *passage, *words(7, 90)])
+    texts = [line, "one\n" + " ".join([*words(8, 33), *passage, *words(9, 200)]), line, " ".join(words(10, 80)), None,
+             " ".join([*words(11, 50), *words(11, 50)])]
+    docs = documents(spark, texts)
+    got = repeats(docs).collect()
+    assert {(r["doc_id"], r["kept"]) for r in got if r["first_word"] is None} == {(0, True), (2, False)}
+    inside = [r for r in got if r["first_word"] is not None]
+    covered = {i: {w for r in inside if r["doc_id"] == i for w in range(r["first_word"], r["first_word"] + r["n_words"])} for i in range(6)}
+    assert len(covered[0]) >= 25 and covered[0] <= set(range(150, 210))
+    assert {w - 150 for w in covered[0]} == {w - 33 for w in covered[1]}
+    assert not covered[2] and not covered[3] and len(covered[5]) >= 30
+    assert all(r["cluster_id"] == (5 if r["doc_id"] == 5 else 0) for r in inside)
+    assert all(r["kept"] == ((r["doc_id"], r["first_word"]) == (r["cluster_id"], r["cluster_word"])) for r in inside)
+    assert repeats(docs.limit(0)).count() == 0
