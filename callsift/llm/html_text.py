@@ -26,7 +26,7 @@ STOP_WORDS = frozenset("""
 """.split())
 
 # Elements whose content is never shown as text.
-UNSEEN = frozenset("script style noscript template title textarea select option svg math iframe object canvas audio video".split())
+UNSEEN = frozenset("script style noscript template title textarea select option svg annotation annotation-xml iframe object canvas audio video".split())
 # Elements, and words in class names and ids, that hold page furniture.
 FURNITURE = frozenset("nav aside footer form button menu dialog".split())
 FURNITURE_NAMES = frozenset("""

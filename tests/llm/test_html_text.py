@@ -26,6 +26,9 @@ PAGES = {
     "white space and references": (f"<main><p>\n {LONG}&nbsp;&eacute;\t&#233;&lt;b&gt; <b>x</b>y </p></main>", [f"{LONG} é é<b> xy"]),
     "a short article alone": ("<nav><a href=1>One</a></nav><article><p>Only this.</p></article>", ["Only this."]),
     "left open": (f"<article><h1>T</h1><p><b>{LONG}<br><p>{MORE}", ["T", LONG, MORE]),
+    "a formula": (
+        f"<article><p>{LONG} So <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2 source</annotation></semantics></math> holds.</p></article>",
+        [f"{LONG} So x=2 holds."]),
     "no markup": (LONG, [LONG]), "nothing": ("", []), "only furniture": ("<nav>Home</nav><script>x()", []),
 }
 
