@@ -3,12 +3,14 @@
 The first pass decides what it can: blocks in menus, forms and other page
 furniture, or mostly made of links, are boilerplate; long blocks with many stop
 words are text. The second pass gives each block left over, usually a short one,
-the label of the nearest decided blocks, those in its own section before others.
+the label of the nearest decided blocks: those in its own section before others,
+and those that lie in an article, or outside, as it does before the rest.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -59,6 +61,8 @@ class Block:
     section: int
     furniture: bool
     article: bool
+    # The article around it that itself lies in furniture; 0 for none.
+    enclosed: int
     heading: bool
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
@@ -80,8 +84,8 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # Open elements: name, section, in furniture, in an article.
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        # Open elements: name, section, in furniture, in an article, the enclosed article.
+        self.open: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]
         self.unseen, self.in_link, self.sections = "", False, 0
         self.start_block(False)
 
@@ -100,17 +104,18 @@ class _Blocks(HTMLParser):
         elif tag in BLOCKS:
             if tag in SELF_CLOSING and self.open[-1][0] == tag or self.open[-1][0] == "p":
                 self.open.pop()
-            _, section, furniture, article = self.open[-1]
+            parent, section, furniture, article, enclosed = self.open[-1]
             if tag in ("article", "main"):
-                # A form or wrapper around the whole page is no furniture; a comment's own article is.
-                furniture = furniture and self.open[-1][0] not in ("form", "div", "section")
+                # A form or wrapper around the whole page is no furniture. Around an article, its share of the text will tell.
+                if furniture and parent in ("form", "div", "section"):
+                    furniture, enclosed = False, self.sections + 1 if tag == "article" and parent != "form" else 0
                 article = True
             furniture = furniture or tag in FURNITURE or tag == "header" and not article or _named_furniture(tag, attrs)
             if tag in SECTIONS:
                 self.sections += 1
                 section, self.in_link = self.sections, False
             if tag not in VOID:
-                self.open.append((tag, section, furniture, article))
+                self.open.append((tag, section, furniture, article, enclosed))
             self.start_block(tag in HEADINGS)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -158,11 +163,21 @@ def main_text(html: str | None) -> str:
     for block in parser.blocks:
         block.text = " ".join("".join(block.parts).split())
     blocks = [block for block in parser.blocks if block.text]
-    if any(block.article and not block.furniture for block in blocks):
-        blocks = [block for block in blocks if block.article]
+    if any(block.enclosed for block in blocks):
+        _judge_enclosed(blocks)
     return "\n\n".join(block.text for block, keep in zip(blocks, _labels(blocks)) if keep)
 
 
+def _judge_enclosed(blocks: list[Block]) -> None:
+    """An article in furniture is furniture, unless it holds most of the page's text."""
+    held: Counter = Counter()
+    for block in blocks:
+        held[0 if block.furniture else block.enclosed] += len(block.text) - min(block.link_chars, len(block.text))
+    for block in blocks:
+        if block.enclosed and 2 * held[block.enclosed] <= held.total():
+            block.furniture = True
+
+
 def _labels(blocks: list[Block]) -> list[bool]:
     decided = [block.decide() for block in blocks]
     before = _nearest(blocks, decided, range(len(blocks)))
@@ -172,23 +187,24 @@ def _labels(blocks: list[Block]) -> list[bool]:
         if label is None:
             # A heading belongs to what follows it.
             near = [x for x in ((following,) if block.heading and following else (previous, following)) if x]
-            # Own section first, then the nearest; text wins a tie, and a page of short blocks alone is text.
-            label = min(near, key=lambda x: (not x[0], x[1], not x[2]))[2] if near else True
+            # The most alike first, then the nearest; text wins a tie, and a page of short blocks alone is text.
+            label = min(near, key=lambda x: (-x[0], x[1], not x[2]))[2] if near else True
         labels.append(label)
     return labels
 
 
-def _nearest(blocks: list[Block], decided: list[bool | None], order: range) -> list[tuple[bool, int, bool] | None]:
-    """Per block the closest decided one met before it in this order: in its own section?, how far, its label."""
-    found: list[tuple[bool, int, bool] | None] = [None] * len(blocks)
-    last, in_section = None, {}
+def _nearest(blocks: list[Block], decided: list[bool | None], order: range) -> list[tuple[int, int, bool] | None]:
+    """Per block the closest decided one met before it in this order: how alike its place is, how far, its label."""
+    found: list[tuple[int, int, bool] | None] = [None] * len(blocks)
+    last, in_section, in_article = None, {}, {}
     for i in order:
-        at = in_section.get(blocks[i].section, last)
+        at = in_section.get(blocks[i].section, in_article.get(blocks[i].article, last))
         if at is not None:
-            found[i] = (blocks[at].section == blocks[i].section, abs(i - at), bool(decided[at]))
+            alike = (blocks[at].section == blocks[i].section) + (blocks[at].article == blocks[i].article)
+            found[i] = (alike, abs(i - at), bool(decided[at]))
         # Furniture says nothing about the blocks beside it.
         if decided[i] is not None and not blocks[i].furniture:
-            last = in_section[blocks[i].section] = i
+            last = in_section[blocks[i].section] = in_article[blocks[i].article] = i
     return found
 
 

@@ -29,6 +29,13 @@ PAGES = {
     "a formula": (
         f"<article><p>{LONG} So <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2 source</annotation></semantics></math> holds.</p></article>",
         [f"{LONG} So x=2 holds."]),
+    "teasers below the text": (
+        f"""<div id=content><h1>A title</h1><p>{LONG}</p><p>{MORE}</p></div><div class="related"><article><p>{LONG}</p></article>
+        <article><a href=1>Another mill</a></article></div>""", ["A title", LONG, MORE]),
+    "teasers under no name": (f"<div><p>{LONG}</p><p>{MORE}</p></div><div><article><a href=1>Another mill</a></article><article>"
+                              "<a href=2>A third</a></article></div>", [LONG, MORE]),
+    "an article in a wrapper named like furniture": (
+        f"<div class=widget><article><h1>T</h1><p>{LONG}</p><p>{MORE}</p></article></div><p>Short.</p>", ["T", LONG, MORE, "Short."]),
     "no markup": (LONG, [LONG]), "nothing": ("", []), "only furniture": ("<nav>Home</nav><script>x()", []),
 }
 
