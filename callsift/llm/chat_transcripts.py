@@ -5,6 +5,7 @@ and whether a turn begins or goes on; what it sees of a line is the speaker
 marker in front, the line's length, whether it asks, and whether a blank line
 precedes it. Viterbi's algorithm finds the likeliest speakers of the whole
 transcript, so lines without a marker get theirs from the lines around them.
+Only then are markers removed: those that name a speaker where a turn begins.
 """
 
 from __future__ import annotations
@@ -30,28 +31,43 @@ MARKERS = {
     "assistant": "assistant", "ai": "assistant", "bot": "assistant", "agent": "assistant", "answer": "assistant",
     "a": "assistant", "representative": "assistant", "model": "assistant",
 }
-_MARKER = re.compile(r"\s*(?:[\[<*#]{1,3}\s*)?([^\W\d_][\w.'-]{0,20}(?: [^\W\d_][\w.'-]{0,20})?)\s*(?:[\]>*]{1,2}\s*:?|:)[\]>*]{0,2}\s*")
+_MARKER = re.compile(r"\s*(?:[\[<*#]{1,3}\s*)?([^\W\d_][\w.'-]{0,20}(?: [^\W\d_][\w.'-]{0,20})?)\s*(?:[\]>*]{1,2}\s*:?|:(?!//))[\]>*]{0,2}\s*")
 
 
-def see(lines: list[str]) -> tuple[list[int], list[tuple[str, ...]], list[str]]:
-    """Of the lines that hold text: their numbers, their features, and the text after any marker."""
-    numbers, features, texts, names = [], [], [], {}
+def see(lines: list[str]) -> tuple[list[int], list[tuple[str, ...]], list[tuple[str, int]]]:
+    """Of the lines that hold text: their numbers, their features, and the name in any marker with the marker's end."""
+    numbers, features, markers, names = [], [], [], {}
     blank = False
     for number, line in enumerate(lines):
         if not line.strip():
             blank = True
             continue
-        marker, text = "none", line
-        if found := _MARKER.match(line):
+        marker, text, name = "none", line, ""
+        # A closing bracket or star alone makes no marker.
+        if (found := _MARKER.match(line)) and (":" in found[0] or found[0].lstrip()[0] in "[<*#"):
             name = found[1].lower()
             marker = MARKERS.get(name) or f"name {min(names.setdefault(name, len(names)), 3)}"
             text = line[found.end():]
         length = min(len(text).bit_length(), 12)
         features.append((f"marker {marker}", f"length {length}", f"asks {text.rstrip().endswith('?')}", f"blank {blank}"))
         numbers.append(number)
-        texts.append(text)
+        markers.append((name, len(line) - len(text)))
         blank = False
-    return numbers, features, texts
+    return numbers, features, markers
+
+
+def _speakers(begun: list[tuple[str, str]]) -> set[str]:
+    """The names that are speakers, of the role and name (or "") at the beginning of each turn.
+
+    A name that tells no role must begin several turns, or be the first of a role
+    that no other speaker has: "Note: ..." can also be how somebody starts to talk.
+    """
+    times = Counter(begun)
+    speakers = {(role, name) for role, name in times if name in MARKERS or name and times[role, name] > 1}
+    for role, name in times:
+        if name and all(role != other for other, _ in speakers):
+            speakers.add((role, name))
+    return {name for _, name in speakers}
 
 
 def fit(labelled: DataFrame, text: str = "text", roles: str = "roles") -> dict[tuple[str, str], int]:
@@ -119,14 +135,17 @@ class SpeakerModel:
         return path[::-1]
 
     def turns(self, transcript: str | None) -> list[tuple[str, str]]:
-        """Role and text of each turn, markers removed."""
-        _, features, texts = see((transcript or "").split("\n"))
-        turns: list[tuple[str, list[str]]] = []
-        for state, text in zip(self.states(features), texts):
-            if state < len(ROLES) or not turns:
-                turns.append((ROLES[state % len(ROLES)], []))
-            turns[-1][1].append(text.strip())
-        return [(role, "\n".join(lines)) for role, lines in turns]
+        """Role and text of each turn, without its speaker marker; blank lines and indentation inside it stay."""
+        lines = [line.removesuffix("\r") for line in (transcript or "").split("\n")]
+        numbers, features, markers = see(lines)
+        begins = [(number, ROLES[state], *marker) for number, state, marker in zip(numbers, self.states(features), markers)
+                  if state < len(ROLES)]
+        speakers = _speakers([(role, name) for _, role, name, _ in begins])
+        turns = []
+        for (number, role, name, end), (following, *_) in zip(begins, [*begins[1:], (len(lines),)]):
+            first = lines[number][end:] if name in speakers else lines[number]
+            turns.append((role, "\n".join([first, *lines[number + 1:following]]).rstrip()))
+        return turns
 
 
 def parse_transcripts(transcripts: DataFrame, model: SpeakerModel, text: str = "text", into: str = "turns") -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 from corpus_rows import words
 
-from callsift.llm.chat_transcripts import SpeakerModel, fit, parse_transcripts, render, see
+from callsift.llm.chat_transcripts import SpeakerModel, _speakers, fit, parse_transcripts, render, see
 
 MARKS = [("System: ", "User: ", "Assistant: "), ("### Context: ", "Q: ", "A: "), ("[System] ", "**Kim**: ", "**Robin Vale**: ")]
 
@@ -40,3 +40,21 @@ def test_held_out_speakers_are_recovered(spark):
     assert sorted((r["id"] or 0, r["chat"]) for r in chats.collect()) == [
         (0, ""), (1, "<|user|>\nhi there?<|end|>\n<|assistant|>\nhello\nmore of it<|end|>\n"), (2, ""), (2, "<|user|>\nhi there?<|end|>\n")]
     assert chats.limit(0).count() == 0 and SpeakerModel({}).turns("anything") == [("system", "anything")]
+
+
+def test_only_speaker_markers_are_removed():
+    # Made-up counts: turns begin with a marker, other lines go on.
+    counts = {("start", "user"): 50, ("user", "user+"): 50, ("user+", "user+"): 50, ("user+", "assistant"): 50, ("user", "assistant"): 50,
+              ("assistant", "assistant+"): 50, ("assistant+", "assistant+"): 50, ("assistant", "user"): 5, ("assistant+", "user"): 5,
+              ("user", "marker user"): 500, ("assistant", "marker assistant"): 500,
+              ("user+", "marker none"): 250, ("user+", "marker name 0"): 250, ("assistant+", "marker none"): 250, ("assistant+", "marker name 0"): 250}
+    said = ["How?\nNote: keep the receipt\nhttps://example.com\na * b", "Like this:\n\ndef f():\n    return 1\n\n\n    # end"]
+    # An invented chat.
+    chat = f"User: {said[0]}\n\nAssistant: {said[1]}\n\n"
+    assert SpeakerModel(counts).turns(chat) == [("user", said[0]), ("assistant", said[1])]
+
+
+def test_names_are_speakers_where_no_other_is():
+    turns = [("user", "dana"), ("assistant", "robin vale"), ("user", "note"), ("user", "dana"), ("assistant", "")]
+    assert _speakers(turns) == {"dana", "robin vale"}
+    assert _speakers([("user", "user"), ("user", "note"), ("assistant", "ai")]) == {"user", "ai"}
