@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ..operators.components import connected_components
@@ -108,6 +108,19 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     return home.join(visitors, "anchor").where((F.col("a") < F.col("b")) & (apart <= max_distance)).select("a", "b")
 
 
+def _groups(docs: DataFrame, id: str, text: str, shingle: int, max_distance: int, *more: Column) -> tuple[DataFrame, DataFrame]:
+    """``(id, fingerprint)`` of each row with ``more`` columns, and ``(fingerprint, id, component)`` of each fingerprint."""
+    @pandas_udf("long")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle) for t in texts], dtype=np.uint64).astype(np.int64)
+
+    rows = stored(docs.select(F.col(id).alias("id"), hashed(F.col(text)).alias("fingerprint"), *more), "fingerprints")
+    classes = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("id")), "fingerprint-classes")
+    groups = connected_components(stored(close_pairs(classes, max_distance), "close-fingerprints"))
+    return rows, stored(classes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                        .withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint-groups")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3,
                     max_distance: int = 2) -> DataFrame:
     """One row per input row: ``id``, its ``fingerprint`` and the ``component_id`` of its group.
@@ -118,15 +131,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     ids are grouped but never name a group (it is NULL where no row has an id).
     Copies share a fingerprint, which is compared once.
     """
-    @pandas_udf("long")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle) for t in texts], dtype=np.uint64).astype(np.int64)
-
-    rows = stored(docs.select(F.col(id).alias("id"), hashed(F.col(text)).alias("fingerprint")), "fingerprints")
-    classes = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("id")), "fingerprint-classes")
-    groups = connected_components(stored(close_pairs(classes, max_distance), "close-fingerprints"))
-    grouped = stored(classes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-                     .withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint-groups")
+    rows, grouped = _groups(docs, id, text, shingle, max_distance)
     first = stored(grouped.groupBy("component").agg(F.min("id").alias("component_id")), "group-ids")
     named = stored(grouped.join(first, "component").select("fingerprint", "component_id"), "named-fingerprints")
     return rows.join(named, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
@@ -136,10 +141,16 @@ def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text", sh
                      max_distance: int = 2) -> DataFrame:
     """``docs`` with one row left of each near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat an id one stays. Rows without an id can't be told apart
-    from their group, so they all stay.
+    Different texts that share an id are told apart by a hash, so only rows of one
+    group replace each other. Rows without an id can't be told apart from their
+    group, so they all stay.
     """
-    groups = near_duplicates(docs, id, text, shingle, max_distance)
-    kept = groups.where(F.col(id) == F.col("component_id")).select(id).distinct()
-    return (docs.join(kept, id, "left_semi").dropDuplicates([id])
+    key = F.xxhash64(F.col(text))
+    rows, grouped = _groups(docs, id, text, shingle, max_distance, key.alias("key"))
+    # A fingerprint's first row stands for it, so that a group of copies isn't gathered in one place.
+    first = stored(rows.where("id IS NOT NULL").groupBy("fingerprint").agg(F.min(F.struct("id", "key")).alias("first")), "first-rows")
+    kept = stored(first.join(grouped.select("fingerprint", "component"), "fingerprint").groupBy("component")
+                  .agg(F.min("first").alias("first")).select(F.col("first.id").alias(id), F.col("first.key").alias("_key")), "kept-rows")
+    return (docs.withColumn("_key", key).join(kept, [id, "_key"], "left_semi").dropDuplicates([id, "_key"])
+            .select(*[F.col(f"`{c}`") for c in docs.columns])
             .unionByName(docs.where(F.col(id).isNull())))

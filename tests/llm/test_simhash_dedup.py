@@ -53,3 +53,9 @@ def test_rows_without_an_id_stay(spark):
     docs = spark.createDataFrame([(None, "one two three"), (4, "one two three"), (4, "one two three"), (None, None)], "doc_id long, text string")
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in near_duplicates(docs).collect()) == [(0, 0), (0, 4), (4, 4), (4, 4)]
     assert sorted(r["doc_id"] or 0 for r in keep_one_of_each(docs).collect()) == [0, 0, 4]
+
+
+def test_different_texts_with_one_id_stay(spark):
+    rows = [(4, "one two three"), (4, "quite another text here"), (4, "one two three"), (5, "quite another text here"), (3, "a third of them")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in kept.collect()) == [(3, "a third of them"), *sorted(rows[:2])]
