@@ -14,10 +14,10 @@ import os
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..session import scratch_path
+from ..session import scratch_path, stored
 from ..sources.tables import read_table
-from . import (html_text, packing, paragraph_dedup, quality_rules, repeated_text, secret_scans, sentencepiece_codec,
-               simhash_dedup, vector_dedup)
+from . import (bpe_lexicon, dataset_manifest, html_text, lexical_search, packing, paragraph_dedup, quality_rules,
+               repeated_text, secret_scans, sentencepiece_codec, simhash_dedup, vector_dedup)
 
 
 def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +93,39 @@ def sentencepiece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     coded = sentencepiece_codec.decode(sentencepiece_codec.encode(docs, model), model, into="decoded")
     return coded.select("doc_id", F.expr("length(tokens) div 4").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"),
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents of the whole corpus for every benchmark item."""
+    index = stored(lexical_search.build_index(read_table(spark, folder, "documents")), "search-index")
+    found = lexical_search.search(index, read_table(spark, folder, "benchmark"), k=10)
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digest, the digest of the whole table, and whether the one leads to the other.
+
+    About one document in five, picked by a checksum of its id, is checked as it would
+    be after its text had lost its capital letters: a change that the proof must expose.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, folder, "documents").withColumn("small", F.translate("text", capitals, capitals.lower()))
+    leaves = docs.select("doc_id", "source", dataset_manifest.row_digest(*fields, "text").alias("leaf"),
+                         F.when(changed, dataset_manifest.row_digest(*fields, "small")).alias("changed"))
+    proofs = dataset_manifest.manifest(leaves)
+    checked = dataset_manifest.folded(F.coalesce("changed", "leaf"), F.col("before"), F.col("after"))
+    return (proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(dataset_manifest.siblings(F.col("before"), F.col("after")), 256)
+                          .alias("proof_sha256"), checked.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def bpe_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's byte-level BPE ids, encoded through the corpus's own lexicon, and its decoded text, as digests."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    coded = bpe_lexicon.encode(docs, tokenizer, bpe_lexicon.share_lexicon(docs, tokenizer)).drop("text")
+    return (bpe_lexicon.decode(coded, tokenizer)
+            .select("doc_id", F.expr("length(tokens) div 4").cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+                    F.sha2("text", 256).alias("decoded_sha256")))
