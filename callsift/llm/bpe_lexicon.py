@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -24,18 +25,21 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from ..session import scratch_path
+from ..session import scratch_path, stored
 
-LEXICON_WORDS = 50_000
+# A word is frequent if it is at least one in so many words, so there can be no more of them than that.
+ONE_WORD_IN = 250_000
 # Longer words are rare and always left to the tokenizer, which keeps the lexicon small.
 LONGEST_WORD = 48
 # Words that a worker remembers the ids of, or counts, before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 # White space as Unicode defines it.
 WHITE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 # Byte-level tokenizers join nothing across these words. Of several blanks, the last belongs to the word after them.
 WORD = re.compile(f"[{WHITE}]?[^{WHITE}]+|[{WHITE}]+(?=[{WHITE}][^{WHITE}])|[{WHITE}]+")
+# Latin letters, and ASCII marks after them.
+PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 class Lexicon:
@@ -110,33 +114,33 @@ class Lexicon:
 
 
 class Codec:
-    """Encodes and decodes texts as one tokenizer file says, with a lexicon or without."""
+    """Encodes and decodes texts as one tokenizer file says; a lexicon makes that faster."""
 
-    def __init__(self, tokenizer_file: str, lexicon_file: str | None = None):
+    def __init__(self, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as file:
             settings = json.load(file)
-        marks = settings["added_tokens"]
-        first = settings["pre_tokenizer"] or {}
+        marks, first = settings["added_tokens"], settings["pre_tokenizer"] or {}
         if (settings["normalizer"] or first.get("type") != "ByteLevel" or first["add_prefix_space"]
                 or any(m["lstrip"] or m["rstrip"] or m["single_word"] for m in marks)):
             raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.marks = re.compile("(" + "|".join(re.escape(m["content"]) for m in marks) + ")") if marks else None
-        self.lexicon = Lexicon(np.memmap(lexicon_file, np.uint32, "r")) if lexicon_file else None
+        self.lexicon: Lexicon | None = None
+        # Ids of words met so far; those of the lexicon are never forgotten.
         self.known: dict[str, bytes] = {}
-        self.shown = self._token_bytes()
-
-    def _token_bytes(self) -> list[bytes]:
-        """What each id stands for. Tokens are spelt with one letter per byte: its own if that is visible, else the next from U+0100."""
-        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        hidden = [b for b in range(256) if b not in visible]
-        letters = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        shown = [b""] * (max(self.tokenizer.get_vocab().values()) + 1)
-        for token, i in self.tokenizer.get_vocab().items():
-            shown[i] = bytes(letters[c] for c in token) if letters.keys() >= set(token) else token.encode()
-        return shown
+        self.frequent: dict[str, bytes] = {}
+        # Tokens are spelt with one letter per byte: its own if that is visible, else the next one from U+0100.
+        visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        hidden = iter(range(256, 512))
+        self.letters = {b: chr(b if b in visible else next(hidden)) for b in range(256)}
+        byte_of = {letter: b for b, letter in self.letters.items()}
+        vocabulary = self.tokenizer.get_vocab()
+        self.shown = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.shown[i] = bytes(map(byte_of.__getitem__, token)) if byte_of.keys() >= set(token) else token.encode()
 
     def words(self, text: str) -> list[str]:
         """The text cut into words; special tokens are words of their own."""
@@ -144,20 +148,36 @@ class Codec:
             return WORD.findall(text)
         return [w for i, part in enumerate(self.marks.split(text)) for w in ([part] if i % 2 else WORD.findall(part))]
 
-    def merged(self, words: list[str]) -> list[np.ndarray]:
-        """Each word's ids by the tokenizer's own merges."""
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def merged(self, word: str) -> bytes:
+        """The word's ids by the tokenizer's own merges.
+
+        Tokenizers take letters and the marks after them apart, so each part is merged
+        once; of a plain word, the model needs no more than its spelling.
+        """
+        plain = PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif plain[2]:
+            for part in plain.groups():
+                if part not in self.known:
+                    self.known[part] = self.merged(part)
+            return self.known[plain[1]] + self.known[plain[2]]
+        else:
+            ids = [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.words(text) for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
+            self.known = dict(self.frequent)
         new = list(set().union(*split).difference(self.known))
-        if self.lexicon and new:
+        if self.lexicon:
             found = zip(new, self.lexicon.find([word.encode() for word in new]))
-            self.known.update((word, ids) for word, ids in found if ids is not None)
+            self.frequent.update((word, ids) for word, ids in found if ids is not None)
+            self.known.update((word, self.frequent[word]) for word in new if word in self.frequent)
             new = [word for word in new if word not in self.known]
-        self.known.update(zip(new, (ids.tobytes() for ids in self.merged(new))))
+        for word in new:
+            self.known[word] = self.merged(word)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, tokens: bytes) -> str:
@@ -165,8 +185,13 @@ class Codec:
 
 
 @cache
-def _codec(tokenizer_file: str, lexicon: str | None = None) -> Codec:
-    return Codec(tokenizer_file, lexicon and SparkFiles.get(lexicon))
+def _codec(tokenizer_file: str) -> Codec:
+    return Codec(tokenizer_file)
+
+
+@cache
+def _lexicon(name: str) -> Lexicon:
+    return Lexicon(np.memmap(SparkFiles.get(name), np.uint32, "r"))
 
 
 def _some(values: pd.Series, size: int = 200) -> Iterator[list[str]]:
@@ -191,15 +216,17 @@ def word_counts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Dat
     return (counted.where(F.octet_length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def share_lexicon(docs: DataFrame, tokenizer_file: str, text: str = "text", size: int = LEXICON_WORDS) -> str:
-    """Compile the ``size`` most frequent words of ``docs``, hand the file to all workers, and return its name.
+def share_lexicon(docs: DataFrame, tokenizer_file: str, text: str = "text", one_word_in: int = ONE_WORD_IN) -> str:
+    """Compile the frequent words of ``docs``, hand the file to all workers, and return its name.
 
-    At most ``size`` words of 48 bytes come to the driver, whatever the corpus holds.
+    No more than ``one_word_in`` words of 48 bytes come to the driver, whatever the corpus holds.
     """
     spark = docs.sparkSession
-    frequent = word_counts(docs, tokenizer_file, text).orderBy(F.desc("n"), "word").limit(size)
-    words = [row["word"] for row in frequent.select("word").collect()]
-    data = Lexicon.compile(dict(zip([word.encode() for word in words], Codec(tokenizer_file).merged(words))))
+    counts = stored(word_counts(docs, tokenizer_file, text), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    codec = Codec(tokenizer_file)
+    words = [row["word"] for row in counts.where(F.col("n") * one_word_in >= total).select("word").collect()]
+    data = Lexicon.compile({word.encode(): np.frombuffer(ids, "<u4") for word, ids in zip(words, map(codec.merged, words))})
     path = scratch_path(spark, "lexicon")
     _write(spark, path, data.tobytes())
     spark.sparkContext.addFile(path)
@@ -224,7 +251,8 @@ def encode(docs: DataFrame, tokenizer_file: str, lexicon: str | None = None, tex
     """
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        codec = _codec(tokenizer_file, lexicon)
+        codec = _codec(tokenizer_file)
+        codec.lexicon = _lexicon(lexicon) if lexicon else None
         return pd.Series([tokens for some in _some(texts) for tokens in codec.encode(some)], dtype=object)
 
     # A result that is used twice would otherwise be computed twice.

@@ -36,11 +36,11 @@ def test_lexicon_finds_exactly_its_words():
     assert len(lexicon.final) < len(set(w[:i] for w in words for i in range(len(w) + 1))) - 3
 
 
-@pytest.mark.parametrize("size", [0, 5, 1000])
-def test_ids_and_texts_equal_the_librarys(spark, tokenizer_file, size):
+@pytest.mark.parametrize("one_word_in", [1, 100, 10**9])
+def test_ids_and_texts_equal_the_librarys(spark, tokenizer_file, one_word_in):
     texts = odd_texts() + ODD
     docs = documents(spark, texts).repartition(3)
-    lexicon = share_lexicon(docs, tokenizer_file, size=size)
+    lexicon = share_lexicon(docs, tokenizer_file, one_word_in=one_word_in)
     coded = decode(encode(docs, tokenizer_file, lexicon), tokenizer_file, into="decoded")
     plain = Tokenizer.from_file(tokenizer_file)
     rows = coded.collect()
