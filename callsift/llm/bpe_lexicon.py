@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 from struct import pack
 
 import numpy as np
@@ -24,6 +25,7 @@ import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from ..session import scratch_path, stored
 
@@ -38,8 +40,8 @@ REMEMBERED_WORDS = 300_000
 WHITE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 # Byte-level tokenizers join nothing across these words. Of several blanks, the last belongs to the word after them.
 WORD = re.compile(f"[{WHITE}]?[^{WHITE}]+|[{WHITE}]+(?=[{WHITE}][^{WHITE}])|[{WHITE}]+")
-# Latin letters, and ASCII marks after them.
-PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+# A line break, Latin letters, and ASCII marks after them.
+PLAIN_WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 class Lexicon:
@@ -126,18 +128,21 @@ class Codec:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
+        # The model without the steps that cut texts into words; here a line break does so.
+        self.speller = Tokenizer(self.tokenizer.model)
+        self.speller.pre_tokenizer = CharDelimiterSplit("\n")
         self.marks = re.compile("(" + "|".join(re.escape(m["content"]) for m in marks) + ")") if marks else None
         self.lexicon: Lexicon | None = None
         # Ids of words met so far; those of the lexicon are never forgotten.
-        self.known: dict[str, bytes] = {}
-        self.frequent: dict[str, bytes] = {}
+        self.frequent = {part: _bytes(self.tokenizer.encode(part, add_special_tokens=False).ids) for part in ("", "\n")}
+        self.known = dict(self.frequent)
         # Tokens are spelt with one letter per byte: its own if that is visible, else the next one from U+0100.
         visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         hidden = iter(range(256, 512))
         self.letters = {b: chr(b if b in visible else next(hidden)) for b in range(256)}
         byte_of = {letter: b for b, letter in self.letters.items()}
         vocabulary = self.tokenizer.get_vocab()
+        self.letters[10] = "\n"
         self.shown = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.shown[i] = bytes(map(byte_of.__getitem__, token)) if byte_of.keys() >= set(token) else token.encode()
@@ -148,23 +153,25 @@ class Codec:
             return WORD.findall(text)
         return [w for i, part in enumerate(self.marks.split(text)) for w in ([part] if i % 2 else WORD.findall(part))]
 
-    def merged(self, word: str) -> bytes:
-        """The word's ids by the tokenizer's own merges.
+    def learn(self, words: list[str]) -> None:
+        """Merge new words by the tokenizer's own rules.
 
-        Tokenizers take letters and the marks after them apart, so each part is merged
-        once; of a plain word, the model needs no more than its spelling.
+        Tokenizers take line breaks, letters and the marks after them apart. So each part
+        is merged once, and all new parts together, by the model alone.
         """
-        plain = PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        elif plain[2]:
-            for part in plain.groups():
-                if part not in self.known:
-                    self.known[part] = self.merged(part)
-            return self.known[plain[1]] + self.known[plain[2]]
-        else:
-            ids = [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-        return pack(f"<{len(ids)}I", *ids)
+        plain, parts = [], set()
+        for word in words:
+            if found := PLAIN_WORD.fullmatch(word):
+                plain.append((word, found.groups()))
+                parts.update(found.groups())
+            else:
+                self.known[word] = _bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        new = list(parts.difference(self.known))
+        coded = self.speller.encode("\n".join(new).encode().decode("latin-1").translate(self.letters), add_special_tokens=False)
+        cuts = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(new) + 1))
+        ids = _bytes(coded.ids)
+        self.known.update((part, ids[a:b]) for part, (a, b) in zip(new, pairwise(cuts.tolist())))
+        self.known.update([(word, b"".join([self.known[part] for part in of])) for word, of in plain])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.words(text) for text in texts]
@@ -176,14 +183,17 @@ class Codec:
             self.frequent.update((word, ids) for word, ids in found if ids is not None)
             self.known.update((word, self.frequent[word]) for word in new if word in self.frequent)
             new = [word for word in new if word not in self.known]
-        for word in new:
-            self.known[word] = self.merged(word)
+        self.learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, tokens: bytes) -> str:
         return b"".join(map(self.shown.__getitem__, np.frombuffer(tokens, "<u4").tolist())).decode("utf-8", "replace")
 
 
+def _bytes(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
 @cache
 def _codec(tokenizer_file: str) -> Codec:
     return Codec(tokenizer_file)
@@ -191,7 +201,7 @@ def _codec(tokenizer_file: str) -> Codec:
 
 @cache
 def _lexicon(name: str) -> Lexicon:
-    return Lexicon(np.memmap(SparkFiles.get(name), np.uint32, "r"))
+    return Lexicon(np.memmap(SparkFiles.get(name), np.uint32, "r").view(np.ndarray))
 
 
 def _some(values: pd.Series, size: int = 200) -> Iterator[list[str]]:
@@ -226,7 +236,8 @@ def share_lexicon(docs: DataFrame, tokenizer_file: str, text: str = "text", one_
     total = counts.agg(F.sum("n")).first()[0] or 0
     codec = Codec(tokenizer_file)
     words = [row["word"] for row in counts.where(F.col("n") * one_word_in >= total).select("word").collect()]
-    data = Lexicon.compile({word.encode(): np.frombuffer(ids, "<u4") for word, ids in zip(words, map(codec.merged, words))})
+    codec.learn(words)
+    data = Lexicon.compile({word.encode(): np.frombuffer(codec.known[word], "<u4") for word in words})
     path = scratch_path(spark, "lexicon")
     _write(spark, path, data.tobytes())
     spark.sparkContext.addFile(path)
@@ -243,20 +254,24 @@ def _write(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
-def encode(docs: DataFrame, tokenizer_file: str, lexicon: str | None = None, text: str = "text", into: str = "tokens") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, lexicon: str | None = None, text: str = "text", into: str = "tokens",
+           decoded: str | None = None) -> DataFrame:
     """Add ``into``: the text's ids as little-endian unsigned 32-bit numbers, none for NULL or empty texts.
 
     ``lexicon`` is what :func:`share_lexicon` returned; it changes the speed, never the
-    ids. All rows and columns stay; a column already called ``into`` is replaced.
+    ids. With ``decoded``, a column of that name holds the text that the ids stand for,
+    as proof that nothing is lost. All rows and columns stay; those already called like
+    the new ones are replaced.
     """
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("tokens binary, decoded string")
+    def code(texts: pd.Series) -> pd.DataFrame:
         codec = _codec(tokenizer_file)
         codec.lexicon = _lexicon(lexicon) if lexicon else None
-        return pd.Series([tokens for some in _some(texts) for tokens in codec.encode(some)], dtype=object)
+        tokens = [ids for some in _some(texts) for ids in codec.encode(some)]
+        return pd.DataFrame({"tokens": tokens, "decoded": [codec.decode(ids) for ids in tokens] if decoded else None})
 
-    # A result that is used twice would otherwise be computed twice.
-    return docs.withColumn(into, ids.asNondeterministic()(F.col(f"`{text}`")))
+    coded = code(F.col(f"`{text}`"))
+    return docs.withColumns({into: coded["tokens"]} | ({decoded: coded["decoded"]} if decoded else {}))
 
 
 def decode(docs: DataFrame, tokenizer_file: str, tokens: str = "tokens", into: str = "text") -> DataFrame:
@@ -266,4 +281,4 @@ def decode(docs: DataFrame, tokenizer_file: str, tokens: str = "tokens", into: s
         codec = _codec(tokenizer_file)
         return pd.Series([codec.decode(value or b"") for value in values], dtype=object)
 
-    return docs.withColumn(into, texts.asNondeterministic()(F.col(f"`{tokens}`")))
+    return docs.withColumn(into, texts(F.col(f"`{tokens}`")))

@@ -125,7 +125,6 @@ def bpe_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's byte-level BPE ids, encoded through the corpus's own lexicon, and its decoded text, as digests."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    coded = bpe_lexicon.encode(docs, tokenizer, bpe_lexicon.share_lexicon(docs, tokenizer)).drop("text")
-    return (bpe_lexicon.decode(coded, tokenizer)
-            .select("doc_id", F.expr("length(tokens) div 4").cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
-                    F.sha2("text", 256).alias("decoded_sha256")))
+    coded = bpe_lexicon.encode(docs, tokenizer, bpe_lexicon.share_lexicon(docs, tokenizer), decoded="decoded")
+    return (coded.select("doc_id", F.expr("length(tokens) div 4").cast("long").alias("n_tokens"),
+                         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))

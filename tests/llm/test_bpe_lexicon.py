@@ -41,14 +41,14 @@ def test_ids_and_texts_equal_the_librarys(spark, tokenizer_file, one_word_in):
     texts = odd_texts() + ODD
     docs = documents(spark, texts).repartition(3)
     lexicon = share_lexicon(docs, tokenizer_file, one_word_in=one_word_in)
-    coded = decode(encode(docs, tokenizer_file, lexicon), tokenizer_file, into="decoded")
+    coded = decode(encode(docs, tokenizer_file, lexicon, decoded="decoded"), tokenizer_file, into="again")
     plain = Tokenizer.from_file(tokenizer_file)
     rows = coded.collect()
     assert len(rows) == len(texts) and {r["blob"] for r in rows} == {"x"}
     for row in rows:
         ids = plain.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["tokens"], "<u4").tolist() == ids
-        assert row["decoded"] == plain.decode(ids, skip_special_tokens=False)
+        assert row["decoded"] == row["again"] == plain.decode(ids, skip_special_tokens=False)
     assert encode(docs.limit(0), tokenizer_file, lexicon).collect() == []
 
 
