@@ -243,6 +243,11 @@ def csv_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     return L.csv_infer_schema(_tables(spark, folder).landed_files)
 
 
+def infer_folder_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """One type per column for all landed files together, and the counts of values that decide it."""
+    return L.infer_folder_schema(_tables(spark, folder).landed_files)
+
+
 def ingest_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
     return L.ingest_landed_csv(_tables(spark, folder).landed_files)
 

@@ -55,7 +55,7 @@ def _unquote(field: Column) -> Column:
             .otherwise(field))
 
 
-def _fields(record: Column) -> Column:
+def record_fields(record: Column) -> Column:
     body = F.regexp_replace(record, r"\r?\n$", "")
     return F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(FIELD_WITH_DELIMITER), 1)
 
@@ -81,7 +81,7 @@ def split_files(files: DataFrame) -> DataFrame:
                                       F.regexp_extract_all(text, F.lit(RECORD), 0).alias("_recs")))
     covered = F.aggregate("_recs", F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r)) == F.col("_len")
     staged = materialize(staged.select("*", covered.alias("complete"),
-                                       F.transform("_recs", _fields).alias("_fields")))
+                                       F.transform("_recs", record_fields).alias("_fields")))
     header = F.transform(F.get("_fields", 0), lambda h: F.lower(F.trim(F.coalesce(_unquote(h), F.lit("")))))
     records = F.slice("_fields", 2, F.greatest(F.size("_fields") - 1, F.lit(0)))
     return materialize(staged.select("*", header.alias("header"), records.alias("records"))
@@ -95,7 +95,11 @@ def _position(header: Column, name: str) -> Column:
 def parse_landed_files(files: DataFrame) -> DataFrame:
     """Validate and type every landing; adds ``reject_reason`` (NULL for a good file)
     and ``rows`` (array of typed records)."""
-    split = split_files(files)
+    return check_records(split_files(files))
+
+
+def check_records(split: DataFrame) -> DataFrame:
+    """``parse_landed_files`` for records that are already split; each row is judged as a whole."""
     header = F.col("header")
     split = materialize(split.select("*", *[_position(header, c).alias(f"_pos_{c}") for c in RAW_COLUMNS]))
     header_ok = (F.size(header) == len(RAW_COLUMNS)) & (
@@ -160,6 +164,31 @@ def csv_infer_schema(landed: DataFrame) -> DataFrame:
     return cols.select("file_name", F.trim("column_name").alias("column_name"), kind.alias("inferred_type"))
 
 
+def infer_folder_schema(landed: DataFrame) -> DataFrame:
+    """One type per column over all current landings together, with the counts it rests on.
+
+    Each file is reduced to five counts per column, and counts add up in any order, so
+    neither the order of files nor that of their columns matters.
+    """
+    split = split_files(current_landings(landed))
+    fields = len(RAW_COLUMNS)
+    usable = split.where(F.col("complete") & (F.size("header") == fields) & F.forall("records", lambda r: F.size(r) == fields))
+    columns = usable.select("records", F.posexplode("header").alias("i", "column_name"))
+    values = F.filter(F.transform("records", lambda r: _unquote(F.get(r, F.col("i")))), lambda v: v.isNotNull() & (v != ""))
+    columns = materialize(columns.select(F.trim("column_name").alias("column_name"), values.alias("found")))
+    kinds = {
+        "date": lambda v: v.rlike(DATE_TEXT) & F.try_to_date(v, "yyyy-MM-dd").isNotNull(),
+        "int": lambda v: v.rlike(INTEGER_TEXT) & v.try_cast("int").isNotNull(),
+        "double": lambda v: v.rlike(DECIMAL_TEXT),
+    }
+    totals = columns.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("files"), F.sum(F.size("found").cast("long")).alias("values"),
+        *[F.sum(F.size(F.filter("found", of_kind)).cast("long")).alias(f"{kind}_values") for kind, of_kind in kinds.items()])
+    inferred = F.coalesce(*[F.when((F.col("values") > 0) & (F.col(f"{kind}_values") == F.col("values")), F.lit(kind))
+                            for kind in kinds], F.lit("string"))
+    return totals.withColumn("inferred_type", inferred)
+
+
 def late_landed_calls(landed: DataFrame, threshold_days: int = 7) -> DataFrame:
     """Records whose file landed more than ``threshold_days`` after the call took place."""
     parsed = parse_landed_files(current_landings(landed))
