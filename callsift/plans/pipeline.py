@@ -106,7 +106,7 @@ def refused_rows(labelled: DataFrame) -> DataFrame:
 
 
 def winning_records(landed: DataFrame) -> DataFrame:
-    """Upsert semantics in one pass: the last record per audiofile over all landings.
+    """Upsert semantics in one pass: the last record per audiofile over all landings, and when it landed.
 
     Merging landings one at a time in landed_at order (ties by file_id), a
     later record replacing an earlier one within a file, leaves exactly the
@@ -118,15 +118,8 @@ def winning_records(landed: DataFrame) -> DataFrame:
     recs = (parsed.where(F.col("reject_reason").isNull())
             .select("landed_at", "file_id", F.posexplode("rows").alias("pos", "r"))
             .where(F.col("r.audiofile").isNotNull() & accepted_name(F.col("r.audiofile"))))
-    best = F.max_by(F.col("r"), F.struct("landed_at", "file_id", "pos"))
-    return recs.groupBy(F.col("r.audiofile").alias("_k")).agg(best.alias("r")).select("r.*")
-
-
-def merge_batch(target: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame:
-    """Merge ``batch`` into ``target`` keyed by audio_file_name, the greater ``order`` winning."""
-    both = target.unionByName(batch)
-    best = F.max_by(F.struct(*[F.col(c) for c in both.columns]), F.struct(*[F.col(c) for c in order]))
-    return both.groupBy("audio_file_name").agg(best.alias("w")).select("w.*")
+    best = F.max_by(F.struct("r", "landed_at", "file_id", "pos"), F.struct("landed_at", "file_id", "pos"))
+    return recs.groupBy(F.col("r.audiofile").alias("_k")).agg(best.alias("w")).select("w.r.*", "w.landed_at", "w.file_id", "w.pos")
 
 
 # -- durable runs ---------------------------------------------------------------

@@ -13,9 +13,10 @@ from .functions.lexicon import Lexicon
 from .operators import answers as A
 from .operators import cases, claims, predict, prompts, reports, reviews, rules, sampling, search, sketches
 from .plans import pipeline as P
-from .plans.models import LoggedModel
+from .plans import final_table as final
+from .plans.models import AnswerTable, LoggedModel
 from .schemas import FINAL_COLUMNS, FINAL_TABLE, LABELLED_TABLE, RAW_COLUMNS, RAW_TABLE
-from .session import scratch_path
+from .session import scratch_path, stored
 from .sources import catalog, landing as L
 from .sources.tables import Tables
 
@@ -313,8 +314,8 @@ def enrich_calls(spark: SparkSession, folder: str) -> DataFrame:
 def load_data(spark: SparkSession, folder: str) -> DataFrame:
     """Full batch run over the landed files, answered from the model log."""
     t = _tables(spark, folder)
-    final, _ = P.load_data(spark, t.landed_files, LoggedModel(t.model_answers), scratch_path(spark, "load_data"))
-    return final
+    calls, _ = P.load_data(spark, t.landed_files, LoggedModel(t.model_answers), scratch_path(spark, "load_data"))
+    return calls
 
 
 def load_data_reprocess_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,14 +324,45 @@ def load_data_reprocess_all(spark: SparkSession, folder: str) -> DataFrame:
                           scratch_path(spark, "reprocess_all"), runs=3, reprocess_all=True)
 
 
+def _current_answers(t: Tables) -> AnswerTable:
+    """The log's current answers, picked once and stored for all later lookups."""
+    return AnswerTable(stored(A.latest_answers(t.model_answers), "current-answers"))
+
+
 def upsert_final_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Final table keyed by audio file name after merging every landing in order."""
+    """The stored final table, one row per audio file name, after the landings of each month are merged into it."""
     t = _tables(spark, folder)
-    model = LoggedModel(t.model_answers)
-    winners = P.winning_records(t.landed_files).select(*RAW_COLUMNS)
-    wh = P.Warehouse(spark, scratch_path(spark, "upsert_final_calls"))
-    labelled = wh.write("labelled", "0", P.label_calls(winners, model))
-    return wh.write("final", "0", P.enrich_calls(labelled, model)).select(*FINAL_COLUMNS)
+    model = _current_answers(t)
+    table = final.final_table(spark, scratch_path(spark, "final-table"), merged=True)
+    month = F.date_format("landed_at", "yyyy-MM")
+    for name, in t.landed_files.select(month.alias("month")).distinct().orderBy("month").collect():
+        final.merge_landings(table, t.landed_files.where(month == name), model)
+    return table.rows().select(*FINAL_COLUMNS)
+
+
+def apply_review_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored final table after reviewers' verdicts have replaced the model's quality and promoter score."""
+    table = final.final_table(spark, scratch_path(spark, "final-table"))
+    table.append(enrich_calls(spark, folder))
+    final.correct_by_reviews(table, reviews.qa_review_latest(_tables(spark, folder).qa_reviews))
+    return table.rows()
+
+
+def erase_policy_calls(spark: SparkSession, folder: str, policy: str = "POL99900001") -> DataFrame:
+    """What the raw, labelled and final tables still hold once every call about a policy is erased from them."""
+    t = _tables(spark, folder)
+    model = _current_answers(t)
+    root = scratch_path(spark, "erased")
+    tables = {"raw": final.call_table(spark, f"{root}/raw", RAW_TABLE), "labelled": final.call_table(spark, f"{root}/labelled", LABELLED_TABLE),
+              "final": final.final_table(spark, f"{root}/final")}
+    tables["raw"].append(t.call_transcripts)
+    labelled = stored(P.label_calls(t.call_transcripts, model), "labelled")
+    tables["labelled"].append(labelled)
+    tables["final"].append(stored(P.enrich_calls(labelled, model), "final"))
+    final.erase_policy(tables, policy)
+    names = {"audio_file_name": "audiofile", "raw_conversation": "conversation", "audio_full_file_path": "presigned_url_path"}
+    left = [table.rows().withColumnsRenamed(names).select(F.lit(name).alias("table_name"), *RAW_COLUMNS) for name, table in tables.items()]
+    return left[0].unionAll(left[1]).unionAll(left[2])
 
 
 # -- the pipeline's tables by name ---------------------------------------------------------------
