@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .functions.lexicon import Lexicon
 from .operators import answers as A
-from .operators import cases, claims, predict, prompts, reports, reviews, rules, sampling, search, sketches
+from .operators import cases, claims, dashboard, predict, prompts, reports, reviews, rules, sampling, search, sketches
 from .plans import pipeline as P
 from .plans import final_table as final
 from .plans.models import AnswerTable, LoggedModel
@@ -365,6 +365,14 @@ def erase_policy_calls(spark: SparkSession, folder: str, policy: str = "POL99900
     return left[0].unionAll(left[1]).unionAll(left[2])
 
 
+def dashboard_call_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored dashboard table: every final-table row with the fifteen call details in typed columns."""
+    path = scratch_path(spark, "dashboard")
+    calls = stored(dashboard.dashboard_calls(enrich_calls(spark, folder)), "dashboard-calls")
+    dashboard.write_for_filters(calls, path)
+    return spark.read.schema(calls.schema).parquet(path)
+
+
 # -- the pipeline's tables by name ---------------------------------------------------------------
 
 def _load_tables(spark: SparkSession, folder: str) -> None:
