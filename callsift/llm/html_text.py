@@ -37,6 +37,13 @@ FURNITURE_NAMES = frozenset("""
     comment comments disqus replies respond sidebar widget widgets menu nav navbar navigation breadcrumb breadcrumbs
     header masthead footer share sharing social related recommended search toolbar pagination pager copyright
 """.split())
+# Inside an article a name says less: these tell of its own parts, and any other word beside one of the rest, as in
+# "search-methods", makes it a subject. Only the words below leave it a name of furniture.
+ARTICLE_PARTS = frozenset("header masthead search notice menu".split())
+PLAIN_NAMES = frozenset("""
+    area aside bar block body bottom box btn button buttons container content form inline inner item items left link links list main
+    more new news panel post posts right row section site slot text thread title top unit wrap wrapper
+""".split())
 # Elements that start a block of their own.
 BLOCKS = frozenset("""
     html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th
@@ -51,6 +58,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 LINK_DENSITY = 0.5
 LONG_CHARS = 70
 STOP_WORD_DENSITY = 0.2
+# With fewer stop words on the whole page, it is in none of their languages, and length and links alone must do.
+KNOWN_LANGUAGE = 0.03
 
 _NAME_WORD = re.compile(r"[a-z]+")
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -68,12 +77,20 @@ class Block:
     link_chars: int = 0
     text: str = ""
 
-    def decide(self) -> bool | None:
+    def mostly_links(self) -> bool:
+        return self.link_chars > LINK_DENSITY * len(self.text)
+
+    def decide(self, known_language: bool) -> bool | None:
         """Whether this is text, or None where its own features don't tell."""
-        if self.furniture or self.link_chars > LINK_DENSITY * len(self.text):
+        if self.furniture:
             return False
+        if self.mostly_links():
+            # A list within an article may be all links; its neighbours there tell.
+            return None if self.article else False
         if len(self.text) < LONG_CHARS or self.heading:
             return None
+        if not known_language:
+            return True
         words = _LETTERS.findall(self.text.lower())
         return True if sum(w in STOP_WORDS for w in words) >= STOP_WORD_DENSITY * len(words) else None
 
@@ -86,7 +103,9 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         # Open elements: name, section, in furniture, in an article, the enclosed article.
         self.open: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]
-        self.unseen, self.in_link, self.sections = "", False, 0
+        # How many elements were open when the current link began; 0 outside links.
+        self.unseen, self.link, self.sections = "", 0, 0
+        self.names = Counter({"": 1})
         self.start_block(False)
 
     def start_block(self, heading: bool) -> None:
@@ -98,24 +117,25 @@ class _Blocks(HTMLParser):
         if tag in UNSEEN:
             self.unseen = tag
         elif tag == "a":
-            self.in_link = True
+            self.link = len(self.open) if any(key == "href" for key, _ in attrs) else 0
         elif tag == "br":
             self.blocks[-1].parts.append(" ")
         elif tag in BLOCKS:
             if tag in SELF_CLOSING and self.open[-1][0] == tag or self.open[-1][0] == "p":
-                self.open.pop()
+                self._close(len(self.open) - 1)
             parent, section, furniture, article, enclosed = self.open[-1]
             if tag in ("article", "main"):
                 # A form or wrapper around the whole page is no furniture. Around an article, its share of the text will tell.
                 if furniture and parent in ("form", "div", "section"):
                     furniture, enclosed = False, self.sections + 1 if tag == "article" and parent != "form" else 0
                 article = True
-            furniture = furniture or tag in FURNITURE or tag == "header" and not article or _named_furniture(tag, attrs)
+            furniture = furniture or tag in FURNITURE or tag == "header" and not article or _named_furniture(tag, attrs, article)
             if tag in SECTIONS:
                 self.sections += 1
-                section, self.in_link = self.sections, False
+                section, self.link = self.sections, 0
             if tag not in VOID:
                 self.open.append((tag, section, furniture, article, enclosed))
+                self.names[tag] += 1
             self.start_block(tag in HEADINGS)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -127,21 +147,35 @@ class _Blocks(HTMLParser):
         if self.unseen:
             self.unseen = "" if tag == self.unseen else self.unseen
         elif tag == "a":
-            self.in_link = False
+            self.link = 0
         elif tag in BLOCKS:
-            names = [name for name, *_ in self.open]
-            if tag in names:
-                del self.open[len(names) - 1 - names[::-1].index(tag):]
+            if self.names[tag]:
+                at = len(self.open) - 1
+                while self.open[at][0] != tag:
+                    at -= 1
+                self._close(at)
             self.start_block(False)
 
+    def _close(self, at: int) -> None:
+        """Close the elements from this one on, and a link that began in them."""
+        for name, *_ in self.open[at:]:
+            self.names[name] -= 1
+        del self.open[at:]
+        if self.link > at:
+            self.link = 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...`` for a comment, whatever follows; the parser would refuse most of it."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if not self.unseen:
             self.blocks[-1].parts.append(data)
-            if self.in_link:
+            if self.link:
                 self.blocks[-1].link_chars += len(data.strip())
 
 
-def _named_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+def _named_furniture(tag: str, attrs: list[tuple[str, str | None]], article: bool) -> bool:
     if tag in ("html", "body", "main"):
         return False
     for key, value in attrs:
@@ -150,7 +184,11 @@ def _named_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if key in ("class", "id", "role"):
             for name in (value or "").lower().split():
                 # "has-sidebar" tells of the page's layout, not of this element.
-                if not name.startswith(("has-", "with-", "no-")) and not FURNITURE_NAMES.isdisjoint(_NAME_WORD.findall(name)):
+                words = set() if name.startswith(("has-", "with-", "no-")) else set(_NAME_WORD.findall(name))
+                furniture = words & FURNITURE_NAMES
+                if article and not (furniture - ARTICLE_PARTS and words <= FURNITURE_NAMES | PLAIN_NAMES):
+                    continue
+                if furniture:
                     return True
     return False
 
@@ -179,7 +217,9 @@ def _judge_enclosed(blocks: list[Block]) -> None:
 
 
 def _labels(blocks: list[Block]) -> list[bool]:
-    decided = [block.decide() for block in blocks]
+    words = _LETTERS.findall(" ".join(block.text for block in blocks).lower())
+    known_language = sum(w in STOP_WORDS for w in words) >= KNOWN_LANGUAGE * len(words)
+    decided = [block.decide(known_language) for block in blocks]
     before = _nearest(blocks, decided, range(len(blocks)))
     after = _nearest(blocks, decided, range(len(blocks) - 1, -1, -1))
     labels = []
@@ -187,6 +227,8 @@ def _labels(blocks: list[Block]) -> list[bool]:
         if label is None:
             # A heading belongs to what follows it.
             near = [x for x in ((following,) if block.heading and following else (previous, following)) if x]
+            if block.mostly_links():
+                near = [x for x in near if x[0] == 2] or [(0, 0, False)]
             # The most alike first, then the nearest; text wins a tie, and a page of short blocks alone is text.
             label = min(near, key=lambda x: (-x[0], x[1], not x[2]))[2] if near else True
         labels.append(label)

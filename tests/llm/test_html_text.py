@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from time import perf_counter
+
 import pytest
+from hypothesis import given, settings, strategies as st
 
 from callsift.llm.html_text import extract_text, main_text
 
 LONG = "The mill stood by the river for as long as anyone in the valley was able to remember it."
 MORE = "It was sold to the miller and to his two sons, who kept it until the flood of that spring."
 
+RUSSIAN = "Мельница стояла у реки столько, сколько люди в долине себя помнили, и никто не знал, кто её построил."
+
 PAGES = {
     "furniture around an article": (
         f"""<!DOCTYPE html><html><head><title>Mill</title><style>p{{margin:0}}</style><script>var t="</p>";</script></head>
@@ -36,6 +41,15 @@ PAGES = {
                               "<a href=2>A third</a></article></div>", [LONG, MORE]),
     "an article in a wrapper named like furniture": (
         f"<div class=widget><article><h1>T</h1><p>{LONG}</p><p>{MORE}</p></article></div><p>Short.</p>", ["T", LONG, MORE, "Short."]),
+    "names that only sound like furniture": (
+        f"""<article><div class="post-header"><h1>A title</h1></div><section id="search-methods"><p>{LONG}</p></section>
+        <div class="related-posts"><p>{MORE}</p></div><div class="share-buttons">Share this</div></article>""", ["A title", LONG]),
+    "an anchor and a link left open": (f'<div><p><a name="s1">{LONG}</p><p>{MORE}</p><p>By <a href=1>Ann</p><p>{LONG}</p></div>',
+                                       [LONG, MORE, "By Ann", LONG]),
+    "links within an article": (f"<article><p>{LONG}</p><ul><li><a href=1>The first mill</a></li></ul><p>{MORE}</p></article>",
+                                [LONG, "The first mill", MORE]),
+    "a language without stop words": (f"<nav><a href=1>Дом</a></nav><div><p>{RUSSIAN}</p><p>{RUSSIAN}</p></div>", [RUSSIAN, RUSSIAN]),
+    "marked sections": (f"<![foo[ x ]]><![if IE]><p>{LONG}</p><![endif]><![CDATA[ y ]]><!x>", [LONG]),
     "no markup": (LONG, [LONG]), "nothing": ("", []), "only furniture": ("<nav>Home</nav><script>x()", []),
 }
 
@@ -52,3 +66,19 @@ def test_every_row_stays(spark):
     got = extract_text(pages)
     assert sorted((r["page_id"] or 0, r["text"]) for r in got.collect()) == [(0, ""), (1, LONG), (1, LONG)]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from(["<", ">", "<!", "<![", "]]>", "--", "<!--", "</", "<p>", "</p>", "<a href=x>", "</div>", "<div class='ad'>", "<article>",
+                                 "<script>", "</script", "&#", "&#x110000;", "&amp", "'", '"', "=", "\0", "text ", "<?", "<svg/>", "CDATA["])))
+def test_no_markup_raises_an_error(parts):
+    assert isinstance(main_text("".join(parts)), str)
+
+
+def test_time_grows_with_the_size_of_the_page_not_its_depth():
+    def seconds(depth: int) -> float:
+        page, start = "<div>" * depth + LONG + "</p></div>" * depth, perf_counter()
+        assert main_text(page) == LONG
+        return perf_counter() - start
+
+    assert seconds(80_000) < 20 * max(seconds(10_000), 0.01)
