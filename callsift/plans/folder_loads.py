@@ -59,8 +59,10 @@ class FolderLoads:
     def load(self, files: DataFrame, model, run: str) -> Row:
         """Take the files that no published run has taken, and return the run's record.
 
-        A run name that is already published does nothing again. Each file is read and
-        parsed once, and each stage is stored before the next one reads it.
+        ``files`` holds each file_name with the same content once. A run name that is
+        already published does nothing again. Each file is read and parsed once, and each
+        stage is stored before the next one reads it. Without a ``model``, the run fills
+        the raw table only.
         """
         runs = self.runs()
         for done in runs:
@@ -79,13 +81,16 @@ class FolderLoads:
         self._written("files", attempt, new.select("file_name", "digest", "reject_reason"))
 
         raw = self._written("raw", attempt, records_of(new, "file_name").select(*RAW_COLUMNS, "file_name"))
-        labelled = self._written("labelled", attempt, label_calls(raw, model))
-        final = self._written("final", attempt, with_details_status(labelled, model))
+        labelled_rows = final_rows = 0
+        if model:
+            labelled = self._written("labelled", attempt, label_calls(raw, model))
+            labelled_rows = labelled.count()
+            final_rows = self._written("final", attempt, with_details_status(labelled, model)).count()
 
         rejected = F.col("reject_reason").isNotNull()
         seen = parsed.agg(F.count("*").alias("present"), F.count_if(~F.col("skipped") & ~rejected).alias("loaded"),
                           F.count_if(~F.col("skipped") & rejected).alias("rejected"), F.count_if("skipped").alias("skipped")).first()
-        record = (run, attempt, *seen, raw.count(), labelled.count(), final.count(), len(runs))
+        record = (run, attempt, *seen, raw.count(), labelled_rows, final_rows, len(runs))
         published = self.spark.createDataFrame([record], RUN)
         published.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_published"))
         return published.first()

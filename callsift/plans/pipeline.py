@@ -30,7 +30,7 @@ from ..operators.answers import sentiment_value
 from ..operators.prompts import details_prompt, label_prompt, summary_prompt
 from ..schemas import (FINAL_COLUMNS, FINAL_TABLE, LABELLED_COLUMNS, LABELLED_TABLE, MAX_FILE_NAME_CHARS,
                        RAW_COLUMNS, RAW_TABLE)
-from ..session import read_if_written
+from ..session import read_if_written, stored
 from ..sources import catalog
 from ..sources.landing import current_landings, parse_landed_files, records_of
 
@@ -100,6 +100,13 @@ def with_details_status(labelled: DataFrame, model) -> DataFrame:
         json_status(F.col("_details"), strict_json(F.col("_details"))).alias("details_status"))
 
 
+def split_by_name(calls: DataFrame, quarantine: str) -> DataFrame:
+    """``conform_schema`` of all rows; those that the final table must refuse are stored in ``quarantine`` too."""
+    conformed = conform_schema(calls)
+    conformed.where("NOT accepted").write.parquet(quarantine)
+    return conformed
+
+
 def refused_rows(labelled: DataFrame) -> DataFrame:
     """Rows the final table refuses (file name over 100 characters)."""
     return labelled.where(~accepted_name(F.col("audiofile")))
@@ -205,11 +212,11 @@ def load_data(spark: SparkSession, landed: DataFrame, model, root: str, run_id:
     run_id = run_id or uuid.uuid4().hex[:12]
     wh = Warehouse(spark, root)
     report = RunReport(run_id)
-    parsed = parse_landed_files(current_landings(landed))
+    columns = ["file_id", "file_name", "landed_at", "reject_reason", "rows"]
+    parsed = stored(parse_landed_files(current_landings(landed)).select(*columns), "parsed-files")
     quarantine_path = os.path.join(root, "_quarantine", f"run_id={run_id}")
     quarantine = parsed.where(F.col("reject_reason").isNotNull()).select("file_id", "file_name", "landed_at", "reject_reason")
     quarantine.write.mode("overwrite").parquet(quarantine_path)
-    # Counted from the small written list, so the landings are not parsed again for the count.
     report.rejected_files = spark.read.parquet(quarantine_path).count()
 
     if not wh.committed(run_id, "raw"):
@@ -269,37 +276,3 @@ def first_landings(landed: DataFrame) -> DataFrame:
               .agg(F.min(F.struct("landed_at", "file_id")).alias("w"))
               .select(F.col("w.file_id").alias("file_id")))
     return keyed.join(firsts, "file_id", "left_semi")
-
-
-def ingest_new_files(existing_raw: DataFrame, landed: DataFrame) -> DataFrame:
-    """The raw table after loading every not-yet-loaded landing once.
-
-    Existing rows keep a NULL file name. Processing the landings in several
-    runs gives the same result, since a (name, content) pair loads only on
-    its first landing.
-    """
-    parsed = parse_landed_files(first_landings(landed))
-    loaded = records_of(parsed, "file_name")
-    return existing_raw.select(*RAW_COLUMNS, F.lit(None).cast("string").alias("file_name")).unionByName(loaded)
-
-
-def load_new_files(spark: SparkSession, landed_batch: DataFrame, root: str, run_id: str) -> int:
-    """Append the records of landings not loaded before to ``root``; returns records appended.
-
-    The log of loaded (name, digest) pairs is written with the records under
-    the same run folder name, so a stopped run that is started again with
-    the same ``run_id`` rewrites its own folders rather than adding to them.
-    """
-    loaded_path = os.path.join(root, "_loaded")
-    log = read_if_written(spark, loaded_path)
-    done = (spark.createDataFrame([], "file_name string, content_sha string") if log is None
-            else log.where(F.col("run_id") != run_id).select("file_name", "content_sha"))
-    fresh = first_landings(landed_batch).join(done, ["file_name", "content_sha"], "left_anti")
-    parsed = parse_landed_files(fresh)
-    rows = records_of(parsed, "file_name")
-    rows.write.mode("overwrite").parquet(os.path.join(root, "records", f"run_id={run_id}"))
-    parsed.where(F.col("reject_reason").isNotNull()).select("file_id", "file_name", "reject_reason") \
-        .write.mode("overwrite").parquet(os.path.join(root, "_quarantine", f"run_id={run_id}"))
-    fresh.select("file_name", "content_sha").write.mode("overwrite") \
-        .parquet(os.path.join(loaded_path, f"run_id={run_id}"))
-    return spark.read.parquet(os.path.join(root, "records", f"run_id={run_id}")).count()

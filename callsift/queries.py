@@ -14,6 +14,7 @@ from .operators import answers as A
 from .operators import cases, claims, dashboard, predict, prompts, reports, reviews, rules, sampling, search, sketches
 from .plans import pipeline as P
 from .plans import final_table as final
+from .plans.folder_loads import FolderLoads
 from .plans.models import AnswerTable, LoggedModel
 from .schemas import FINAL_COLUMNS, FINAL_TABLE, LABELLED_TABLE, RAW_COLUMNS, RAW_TABLE
 from .session import scratch_path, stored
@@ -33,6 +34,11 @@ def _typed(t: Tables) -> DataFrame:
     return A.call_details_typed(t.model_answers)
 
 
+def _current_answers(t: Tables) -> AnswerTable:
+    """The log's current answers, picked once and stored for all later lookups."""
+    return AnswerTable(stored(A.latest_answers(t.model_answers), "current-answers"))
+
+
 # -- rule enrichment of transcripts ------------------------------------------------
 
 def call_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +256,10 @@ def infer_folder_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return L.ingest_landed_csv(_tables(spark, folder).landed_files)
+    """The raw table after one run took every current landing; refused files are stored with the reason."""
+    loads = FolderLoads(spark, scratch_path(spark, "ingested"))
+    loads.load(L.current_landings(_tables(spark, folder).landed_files), None, "all")
+    return loads.table("raw").select(*RAW_COLUMNS, "file_name")
 
 
 def rejected_landings(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,8 +272,15 @@ def late_landed_calls(spark: SparkSession, folder: str, threshold_days: int = 7)
 
 
 def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after a run per month took the landings that no run before had taken, beside the calls it held."""
     t = _tables(spark, folder)
-    return P.ingest_new_files(t.call_transcripts, t.landed_files)
+    loads = FolderLoads(spark, scratch_path(spark, "ingested"))
+    landed = t.landed_files.withColumn("month", F.date_format("landed_at", "yyyy-MM"))
+    for month, in landed.select("month").distinct().orderBy("month").collect():
+        loads.load(P.first_landings(landed.where(F.col("month") == month)), None, month)
+    held = t.call_transcripts.select(*RAW_COLUMNS, F.lit(None).cast("string").alias("file_name"))
+    new = loads.table("raw")
+    return held if new is None else held.unionByName(new)
 
 
 # -- prompts and pipeline ----------------------------------------------------------------------
@@ -292,7 +308,8 @@ def partitioned_prompt_function(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
-    return P.conform_schema(_tables(spark, folder).call_transcripts)
+    """All raw calls under the final table's names; those it must refuse go into quarantine as well."""
+    return P.split_by_name(_tables(spark, folder).call_transcripts, scratch_path(spark, "refused-calls"))
 
 
 def label_calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +331,7 @@ def enrich_calls(spark: SparkSession, folder: str) -> DataFrame:
 def load_data(spark: SparkSession, folder: str) -> DataFrame:
     """Full batch run over the landed files, answered from the model log."""
     t = _tables(spark, folder)
-    calls, _ = P.load_data(spark, t.landed_files, LoggedModel(t.model_answers), scratch_path(spark, "load_data"))
+    calls, _ = P.load_data(spark, t.landed_files, _current_answers(t), scratch_path(spark, "load_data"))
     return calls
 
 
@@ -324,11 +341,6 @@ def load_data_reprocess_all(spark: SparkSession, folder: str) -> DataFrame:
                           scratch_path(spark, "reprocess_all"), runs=3, reprocess_all=True)
 
 
-def _current_answers(t: Tables) -> AnswerTable:
-    """The log's current answers, picked once and stored for all later lookups."""
-    return AnswerTable(stored(A.latest_answers(t.model_answers), "current-answers"))
-
-
 def upsert_final_calls(spark: SparkSession, folder: str) -> DataFrame:
     """The stored final table, one row per audio file name, after the landings of each month are merged into it."""
     t = _tables(spark, folder)
