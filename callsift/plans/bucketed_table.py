@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ..session import read_if_written
 
 BUCKETS = 64
-PUBLISHED = "nth long, version string, changed array<int>, held array<int>"
+PUBLISHED = "nth long, name string, version string, changed array<int>, held array<int>"
 
 
 class BucketedTable:
@@ -33,8 +33,8 @@ class BucketedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.coalesce(*map(F.col, self.key))), F.lit(self.buckets)).cast("int")
 
-    def _current(self) -> tuple[int, dict[int, str]]:
-        """How many changes were published, and the folder of each bucket that holds rows."""
+    def _current(self) -> tuple[list[str | None], dict[int, str]]:
+        """The names of the changes published so far, and the folder of each bucket that holds rows."""
         log = read_if_written(self.spark, os.path.join(self.root, "_published"))
         changes = [] if log is None else sorted(log.collect(), key=lambda change: change["nth"])
         folders: dict[int, str] = {}
@@ -42,7 +42,7 @@ class BucketedTable:
             for bucket in change["changed"]:
                 folders.pop(bucket, None)
             folders |= {bucket: f"{self.root}/{change['version']}/bucket={bucket}" for bucket in change["held"]}
-        return len(changes), folders
+        return [change["name"] for change in changes], folders
 
     def _read(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
@@ -50,16 +50,19 @@ class BucketedTable:
     def rows(self) -> DataFrame:
         return self._read(list(self._current()[1].values()))
 
-    def change(self, touched: DataFrame, update: Callable[[DataFrame], DataFrame]) -> list[int]:
+    def change(self, touched: DataFrame, update: Callable[[DataFrame], DataFrame], name: str | None = None) -> list[int]:
         """Replace the rows of all buckets in which ``touched``, with the key's columns, has a row, by ``update`` of them.
 
         ``update`` gets every row of those buckets and returns what they shall hold from
-        now on, rows with other keys included. Returns the buckets.
+        now on, rows with other keys included. Returns the buckets. A change whose ``name``
+        was published before is not made again. One change must end before the next begins.
         """
+        names, folders = self._current()
+        if name is not None and name in names:
+            return []
         changed = sorted(row[0] for row in touched.select(self._bucket().alias("bucket")).distinct().collect())
         if not changed:
             return []
-        nth, folders = self._current()
         new = update(self._read([folders[bucket] for bucket in changed if bucket in folders])).select(*self.schema.names)
         version = f"version-{uuid.uuid4().hex}"
         # Rebalancing splits a bucket that holds far more than the others.
@@ -69,10 +72,10 @@ class BucketedTable:
         held = sorted(row[0] for row in written.select("bucket").distinct().collect())
         if not set(held) <= set(changed):
             raise ValueError("the update moved rows to buckets that it was not given")
-        (self.spark.createDataFrame([(nth, version, changed, held)], PUBLISHED).coalesce(1)
+        (self.spark.createDataFrame([(len(names), name, version, changed, held)], PUBLISHED).coalesce(1)
          .write.mode("append").parquet(os.path.join(self.root, "_published")))
         return changed
 
-    def append(self, rows: DataFrame) -> list[int]:
+    def append(self, rows: DataFrame, name: str | None = None) -> list[int]:
         """Add rows to what is there. They are evaluated twice, so store them first if they are costly."""
-        return self.change(rows, lambda held: held.unionByName(rows.select(*self.schema.names)))
+        return self.change(rows, lambda held: held.unionByName(rows.select(*self.schema.names)), name)

@@ -48,7 +48,7 @@ def merge_landings(table: BucketedTable, landed: DataFrame, model) -> list[int]:
     return table.change(new, merge)
 
 
-def renew_answers(table: BucketedTable, answered: DataFrame, model) -> list[int]:
+def renew_answers(table: BucketedTable, answered: DataFrame, model, name: str | None = None) -> list[int]:
     """Enrich the calls named in ``answered`` (audiofile) once more, after new answers came in."""
     names = answered.select(F.col("audiofile").alias("audio_file_name")).where("audio_file_name IS NOT NULL").distinct()
 
@@ -62,7 +62,7 @@ def renew_answers(table: BucketedTable, answered: DataFrame, model) -> list[int]
             calls = calls.join(stale.select("audio_file_name", *extra), "audio_file_name")
         return held.join(names, "audio_file_name", "left_anti").unionByName(calls)
 
-    return table.change(names.withColumn("raw_conversation", F.lit(None).cast("string")), renew)
+    return table.change(names.withColumn("raw_conversation", F.lit(None).cast("string")), renew, name)
 
 
 def correct_by_reviews(table: BucketedTable, reviews: DataFrame) -> list[int]:

@@ -1,23 +1,58 @@
-"""Keep the final call table current as calls land and model answers arrive."""
+"""A stored final table kept current by two streams: calls as they land, and model answers as they arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from threading import Lock
 
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ..operators.answers import latest_answers
+from ..plans.bucketed_table import BucketedTable
+from ..plans.final_table import final_table, renew_answers
 from ..plans.models import AnswerTable
 from ..plans.pipeline import enrich_calls, label_calls
-from .answers import current_answers
-from .ingest import ingested_records
+from ..schemas import FINAL_COLUMNS, RAW_COLUMNS
+from ..session import stored
+from .answers import ANSWER_SCHEMA
 
 
-def current_final_table(spark: SparkSession, ingest_root: str, answers_root: str) -> DataFrame:
-    """The final table as of now: every ingested call enriched from the current answers.
+class LiveCalls:
+    """The final table and the answers it rests on, below one folder; either stream may run ahead of the other.
 
-    The two streams keep their own durable state (ingested records; latest
-    answer per call and task), and the final rows are their join, so a call
-    whose answer arrives later is updated the next time the table is read,
-    and a restart from the checkpoints yields the same table.
+    New calls are stored with the answers known by then. Newer answers are kept, and the
+    calls they are about are enriched again, in their own buckets. Every batch changes
+    each table once, by its name, so a batch that is replayed after a stop does only
+    what was left undone.
     """
-    model = AnswerTable(current_answers(spark, answers_root))
-    records = ingested_records(spark, ingest_root).drop("file_name")
-    return enrich_calls(label_calls(records, model), model)
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.calls = final_table(spark, f"{root}/final")
+        self.answers = BucketedTable(spark, f"{root}/answers", spark.createDataFrame([], ANSWER_SCHEMA).schema, ["audiofile"])
+        self._one_at_a_time = Lock()
+
+    def add_calls(self, batch: DataFrame, n: int) -> None:
+        with self._one_at_a_time:
+            model = AnswerTable(self.answers.rows())
+            self.calls.append(stored(enrich_calls(label_calls(batch.select(*RAW_COLUMNS), model), model), "new-calls"), f"calls-{n}")
+
+    def add_answers(self, batch: DataFrame, n: int) -> None:
+        with self._one_at_a_time:
+            new = stored(latest_answers(batch), "new-answers")
+            self.answers.change(new, lambda held: latest_answers(held.unionByName(new)), f"answers-{n}")
+            renew_answers(self.calls, new, AnswerTable(self.answers.rows()), f"answers-{n}")
+
+    def rows(self) -> DataFrame:
+        """The final table as of now."""
+        return self.calls.rows().select(*FINAL_COLUMNS)
+
+    def start_calls(self, records: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        return _start(records, self.add_calls, checkpoint, available_now)
+
+    def start_answers(self, answers: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        return _start(answers.where(F.col("answer").isNotNull()), self.add_answers, checkpoint, available_now)
+
+
+def _start(stream: DataFrame, add, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

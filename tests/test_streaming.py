@@ -7,7 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from callsift.operators.answers import latest_answers
+from callsift.plans.models import LoggedModel
+from callsift.plans.pipeline import enrich_calls, label_calls
+from callsift.schemas import RAW_SCHEMA
 from callsift.streaming import answers as S
+from callsift.streaming.enrich import LiveCalls
 
 from helpers import rows_of
 
@@ -61,3 +65,18 @@ def test_latest_answers_stream_matches_batch(spark, tmp_path):
     got = {(r["audiofile"], r["task"]): r["answer"] for r in streamed.collect()}
     assert got == {("a.mp3", "summary"): "second", ("b.mp3", "details"): "{\"x\": 1}",
                    ("c.mp3", "sentiment"): "0.5"}
+
+
+def test_late_answers_reach_calls_that_are_already_stored(spark, tmp_path):
+    log = spark.createDataFrame(_log_rows(), SCHEMA)
+    raw = spark.createDataFrame([(dt.date(2026, 1, 1), name, "hello", "u", 1.0) for name in ("a.mp3", "a.mp3", "b.mp3", None, "e.mp3")], RAW_SCHEMA)
+    live = LiveCalls(spark, str(tmp_path))
+    # Out of order; each batch is replayed, as after a stop, and a stop may also have undone the last step.
+    early, late = log.where("answer_id IN (2, 4, 10)"), log.where("answer_id NOT IN (2, 4, 10)")
+    for n, (add, batch) in enumerate([(live.add_answers, early), (live.add_calls, raw.limit(2)), (live.add_answers, late),
+                                      (live.add_calls, raw.exceptAll(raw.limit(2)))]):
+        for _ in range(2):
+            add(batch, n)
+    model = LoggedModel(log)
+    as_text = lambda df: rows_of(df.withColumn("call_details", F.to_json("call_details")))
+    assert as_text(live.rows()) == as_text(enrich_calls(label_calls(raw, model), model))
