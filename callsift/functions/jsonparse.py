@@ -36,5 +36,8 @@ def object_keys(text: Column) -> Column:
 
 
 def object_span(text: Column) -> Column:
-    """From the first ``{`` to the last ``}`` of the text, or NULL. Two objects give a span that no longer parses."""
-    return F.nullif(F.regexp_extract(text, r"(?s)\{.*\}", 0), F.lit(""))
+    """From the first brace of the text to the last, if one opens and the other closes, else NULL.
+
+    Two objects give a span that no longer parses.
+    """
+    return F.nullif(F.regexp_extract(text, r"(?s)^[^{}]*+(\{.*\})[^{}]*+$", 1), F.lit(""))
