@@ -114,6 +114,26 @@ def retry_queue(calls: DataFrame, answers: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def model_answer_latency(calls: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per call date and task: calls, those still waiting for a usable answer, and the others' mean delay in hours.
+
+    A call's delay runs from the start of its first date to its first usable answer,
+    however many came later. Details must be a JSON object, sentiments a number from -1 to 1.
+    """
+    days = (calls.where(F.col("audiofile").isNotNull()).groupBy("audiofile")
+            .agg(F.min("datetime").alias("day"), F.count("conversation").alias("texts"))
+            .where(F.col("day").isNotNull() & (F.col("texts") > 0)))
+    requests = days.select("audiofile", "day", F.explode(F.array(*map(F.lit, MODEL_TASKS))).alias("task"))
+    usable = (F.when(F.col("task") == "details", json_status(F.col("answer"), strict_json(F.col("answer"))) == "object")
+              .when(F.col("task") == "sentiment", sentiment_value(F.col("answer")).isNotNull()).otherwise(F.col("answer").isNotNull()))
+    first = answers.where(usable).groupBy("audiofile", "task").agg(F.min("answered_at").alias("answered_at"))
+    hours = (F.unix_micros(F.col("answered_at").cast("timestamp")) - F.unix_date("day").cast("long") * 86_400_000_000) / 3_600_000_000
+    waiting = F.count_if(F.col("answered_at").isNull())
+    return (requests.join(first, ["audiofile", "task"], "left").groupBy("day", "task")
+            .agg(F.count("*").alias("calls"), waiting.alias("waiting"), (waiting / F.count("*")).alias("waiting_share"),
+                 F.avg(hours).alias("mean_delay_hours")))
+
+
 def model_answer_errors(answers: DataFrame) -> DataFrame:
     """Daily failures of the model service by task and error kind, with the failure share."""
     day = utc_date(F.col("answered_at"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.identifiers import NOT_FOUND, identifier_columns
 from .groups import smallest_per_group
@@ -17,6 +17,28 @@ def call_identifiers(calls: DataFrame) -> DataFrame:
     return calls.select("audiofile", "datetime", *[c.alias(n) for n, c in ids.items()])
 
 
+def claim_resolution_time(outcomes: DataFrame) -> DataFrame:
+    """Per claim: days and calls from its first call until one ended resolved, and whether it came up again later.
+
+    ``outcomes`` are rows of ``call_outcomes``. Rows are reduced to one per claim and call,
+    then to one per claim and day, so that a claim with very many calls is never one task's work.
+    """
+    resolved = F.when(F.col("outcome") == "resolved", F.col("datetime"))
+    known = outcomes.where(F.col("audiofile").isNotNull() & F.col("datetime").isNotNull() & (F.col("claim_number") != NOT_FOUND))
+    per_call = known.groupBy("claim_number", "audiofile").agg(
+        F.min("datetime").alias("day"), F.max("datetime").alias("last"), F.min(resolved).alias("resolved"))
+    claim = Window.partitionBy("claim_number")
+    per_day = (per_call.groupBy("claim_number", "day")
+               .agg(F.count("audiofile").alias("calls"), F.max("last").alias("last"), F.min("resolved").alias("resolved"))
+               .withColumn("resolved", F.min("resolved").over(claim)))
+    until = F.col("resolved").isNull() | (F.col("day") <= F.col("resolved"))
+    return (per_day.groupBy("claim_number")
+            .agg(F.min("day").alias("first_date"), F.min("resolved").alias("resolved_date"), F.max("last").alias("last_date"),
+                 F.sum(F.when(until, F.col("calls"))).alias("calls_to_resolve"))
+            .select("claim_number", "first_date", "resolved_date", F.datediff("resolved_date", "first_date").alias("days_to_resolve"),
+                    "calls_to_resolve", F.coalesce(F.col("last_date") > F.col("resolved_date"), F.lit(False)).alias("reopened")))
+
+
 def claim_call_history(calls: DataFrame) -> DataFrame:
     """Per claim number: calls and rows mentioning it, date range, policies seen with it."""
     mentions = (call_identifiers(calls)

@@ -139,6 +139,10 @@ def claim_call_history(spark: SparkSession, folder: str) -> DataFrame:
     return claims.claim_call_history(_tables(spark, folder).call_transcripts)
 
 
+def claim_resolution_time(spark: SparkSession, folder: str) -> DataFrame:
+    return claims.claim_resolution_time(call_outcomes(spark, folder))
+
+
 def claim_policy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return claims.claim_policy_conflicts(_tables(spark, folder).call_transcripts)
 
@@ -201,6 +205,11 @@ def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
     return A.retry_queue(t.call_transcripts, t.model_answers)
 
 
+def model_answer_latency(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return A.model_answer_latency(t.call_transcripts, t.model_answers)
+
+
 def model_answer_errors(spark: SparkSession, folder: str) -> DataFrame:
     return A.model_answer_errors(_tables(spark, folder).model_answers)
 

@@ -12,7 +12,7 @@ from callsift.operators.answers import salvage_model_json
 from callsift.plans import pipeline as P
 from callsift.plans.models import AnswerTable
 from callsift.schemas import RAW_COLUMNS
-from callsift.sources.landing import csv_infer_schema, ingest_landed_csv, rejected_files
+from callsift.sources.landing import csv_infer_schema, infer_folder_schema, ingest_landed_csv, rejected_files
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -66,7 +66,15 @@ def test_details_stay_without_a_label(spark):
 
 
 def test_salvage_takes_the_one_object(spark):
-    texts = ['Sure: {"b": 1, "a": {"c": "}"}} Bye', '{"a": 1} {"b": 2}', "none", '{"a": 1']
+    texts = ['Sure: {"b": 1, "a": {"c": "}"}} Bye', '{"a": 1} {"b": 2}', "none", '{"a": 1', '} {"a": 1}', '{"a": 1} {']
     rows = spark.createDataFrame([(i, "details", t) for i, t in enumerate(texts)], "answer_id int, task string, answer string")
     got = {r["answer_id"]: (r["salvaged"], r["keys"]) for r in salvage_model_json(rows).collect()}
-    assert got == {0: (True, ["a", "b"]), 1: (False, None), 2: (False, None), 3: (False, None)}
+    assert got == {0: (True, ["a", "b"]), 1: (False, None), 2: (False, None), 3: (False, None), 4: (False, None), 5: (False, None)}
+
+
+def test_one_schema_for_a_folder(spark):
+    turned = ",".join(reversed(RAW_COLUMNS)).upper()
+    files = _landed(spark, f"{HEADER}\n2026-01-01,a,7,,1\n2026-01-02,b,,,2.5\n", f"{turned}\n-3,,8,c,2026-02-30\n", f"{HEADER}\n", f"{HEADER}\nx,y\n")
+    got = {r["column_name"]: tuple(r)[1:] for r in infer_folder_schema(files).collect()}
+    assert got == {"datetime": (3, 3, 2, 0, 0, "string"), "audiofile": (3, 3, 0, 0, 0, "string"), "conversation": (3, 2, 0, 2, 2, "int"),
+                   "presigned_url_path": (3, 0, 0, 0, 0, "string"), "duration": (3, 3, 0, 2, 3, "double")}
