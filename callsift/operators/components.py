@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ..session import stored
+from ..session import discard, stored
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -31,16 +31,18 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         rounds.append(names)
         end = lambda side: names.select(F.col("node").alias(side), F.col("name").alias(f"{side}_name"))
         renamed = current.join(end("a"), "a").join(end("b"), "b").where("a_name != b_name")
-        current = stored(renamed.select(F.least("a_name", "b_name").alias("a"),
-                                        F.greatest("a_name", "b_name").alias("b")).distinct(), "edges")
+        fewer = stored(renamed.select(F.least("a_name", "b_name").alias("a"),
+                                      F.greatest("a_name", "b_name").alias("b")).distinct(), "edges")
+        discard(current)
+        current = fewer
     if not rounds:
         return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    resolved = rounds.pop()
-    while rounds:
+    resolved = rounds[-1]
+    for names in reversed(rounds[:-1]):
         later = resolved.select(F.col("node").alias("name"), F.col("name").alias("last"))
-        resolved = (rounds.pop().join(later, "name", "left")
-                    .select("node", F.coalesce("last", "name").alias("name")))
+        resolved = names.join(later, "name", "left").select("node", F.coalesce("last", "name").alias("name"))
     resolved = stored(resolved, "resolved")
+    discard(current, *rounds)
     smallest = stored(resolved.groupBy("name").agg(F.min("node").alias("component")), "smallest")
     return resolved.join(smallest, "name").select("node", "component")
 
