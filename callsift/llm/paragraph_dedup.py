@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..operators.components import connected_components
-from ..session import stored
+from ..session import discard, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -79,29 +79,62 @@ def _signatures(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack(bands, 1).view(np.int64)
 
 
+def _lines(batch: pd.DataFrame) -> Iterator[tuple[tuple, tuple[int, ...], tuple[list[bytes], ...], np.ndarray]]:
+    """Ids, line numbers, words and content hashes of the paragraphs of some documents at a time."""
+    for i in range(0, len(batch), 500):
+        some = batch.iloc[i:i + 500]
+        found = [(id, number, words) for id, text in zip(some["id"], some["text"]) if text
+                 for number, line in enumerate(text.encode("utf-8", "surrogatepass").split(b"\n"))
+                 if len(words := line.split()) >= SHINGLE]
+        if found:
+            ids, numbers, words = zip(*found)
+            yield ids, numbers, words, np.array([xxhash.xxh64_intdigest(b" ".join(w), 42) for w in words], np.uint64).view(np.int64)
+
+
+def _coded(words: tuple[list[bytes], ...]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """All words in one list, a code for each, and how many each paragraph has."""
+    flat = [w for some in words for w in some]
+    return flat, np.fromiter(map(zlib.crc32, flat), np.uint64, len(flat)), np.array([len(w) for w in words])
+
+
+def _banded(docs: DataFrame, text: str) -> DataFrame:
+    """``(class, bands)`` of the paragraphs, each text once per batch."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, _, words, classes in _lines(batch):
+                classes, first = np.unique(classes, return_index=True)
+                _, codes, sizes = _coded(tuple(words[i] for i in first))
+                yield pd.DataFrame({"class": classes, "bands": list(_signatures(codes, sizes))})
+
+    return docs.select(F.lit(0).alias("id"), F.col(text).alias("text")).mapInPandas(find, "class long, bands array<long>")
+
+
 def _paragraphs(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """``(id, paragraph, n_words, class, bands)`` of each line with a shingle, and its passages; lines are numbered from 0."""
+    """``(id, paragraph, n_words, class)`` of each line with a shingle; lines are numbered from 0."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ids, numbers, words, classes in _lines(batch):
+                yield pd.DataFrame({"id": ids, "paragraph": numbers, "n_words": [len(w) for w in words], "class": classes})
+
+    kind = docs.schema[id].dataType.simpleString()
+    return (docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+            .mapInPandas(find, f"id {kind}, paragraph int, n_words int, class long"))
+
+
+def _with_passages(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """The paragraphs with the hashes, first words and lengths of the passages that each is cut into."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                some = batch.iloc[i:i + 500]
-                found = [(id, number, words) for id, text in zip(some["id"], some["text"]) if text
-                         for number, line in enumerate(text.encode("utf-8", "surrogatepass").split(b"\n"))
-                         if len(words := line.split()) >= SHINGLE]
-                if found:
-                    ids, numbers, words = zip(*found)
-                    classes = np.array([xxhash.xxh64_intdigest(b" ".join(w), 42) for w in words], np.uint64).view(np.int64)
-                    sizes, flat = np.array([len(w) for w in words]), [w for some in words for w in some]
-                    codes = np.fromiter(map(zlib.crc32, flat), np.uint64, len(flat))
-                    passages, first_words, lengths = _passages(flat, codes, sizes)
-                    yield pd.DataFrame({"id": ids, "paragraph": numbers, "n_words": sizes, "class": classes,
-                                        "bands": list(_signatures(codes, sizes)), "passages": passages,
-                                        "first_words": first_words, "lengths": lengths})
+            for ids, numbers, words, classes in _lines(batch):
+                flat, codes, sizes = _coded(words)
+                passages, first_words, lengths = _passages(flat, codes, sizes)
+                yield pd.DataFrame({"id": ids, "paragraph": numbers, "n_words": sizes, "class": classes,
+                                    "passages": passages, "first_words": first_words, "lengths": lengths})
 
     kind = docs.schema[id].dataType.simpleString()
     return (docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-            .mapInPandas(find, f"id {kind}, paragraph int, n_words int, class long, bands array<long>, "
-                                f"passages array<long>, first_words array<int>, lengths array<int>"))
+            .mapInPandas(find, f"id {kind}, paragraph int, n_words int, class long, "
+                               f"passages array<long>, first_words array<int>, lengths array<int>"))
 
 
 def _shingles(docs: DataFrame, text: str, classes: DataFrame) -> DataFrame:
@@ -143,15 +176,28 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
-def _clustered(docs: DataFrame, id: str, text: str, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """All paragraphs with their ``cluster``, and the ``first`` place of each cluster of several."""
-    paragraphs = stored(_paragraphs(docs, id, text), "paragraphs")
-    places = paragraphs.select("class", F.explode("bands").alias("bucket"))
-    buckets = places.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"),
-                                           F.min_by("class", F.xxhash64("class", "bucket")).alias("chosen"))
-    buckets = stored(buckets.where("low < high").select("bucket", "chosen"), "buckets")
-    members = stored(places.join(buckets, "bucket").distinct(), "bucket-members")
-    sets = stored(_shingles(docs, text, stored(members.select("class").distinct(), "compared")), "shingles")
+def _bucket_members(docs: DataFrame, text: str) -> DataFrame:
+    """``(bucket, class, chosen)`` for each bucket of several classes, of which one is chosen.
+
+    Half of the bands at a time are shuffled, which halves the disk that takes.
+    """
+    signatures, found = stored(_banded(docs, text), "bands"), []
+    for first in (0, BANDS // 2):
+        places = signatures.select("class", F.explode(F.slice("bands", first + 1, BANDS // 2)).alias("bucket"))
+        buckets = places.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        buckets = stored(buckets.select("bucket", F.when(F.col("bucket") % 2 == 0, F.col("low")).otherwise(F.col("high"))
+                                        .alias("chosen")), "buckets")
+        found.append(stored(places.join(buckets, "bucket").distinct(), "bucket-members"))
+        discard(buckets)
+    discard(signatures)
+    return found[0].unionByName(found[1])
+
+
+def _clusters(docs: DataFrame, text: str, similarity: float) -> DataFrame:
+    """``(class, component)`` of every paragraph text that is similar to another one."""
+    members = _bucket_members(docs, text)
+    compared = stored(members.select("class").distinct(), "compared")
+    sets = stored(_shingles(docs, text, compared), "shingles")
     links = stored(_similar(members.where("class != chosen").select(F.col("class").alias("a"), F.col("chosen").alias("b")),
                             sets, similarity), "paragraph-links")
     groups = connected_components(links).withColumnRenamed("node", "class")
@@ -167,9 +213,14 @@ def _clustered(docs: DataFrame, id: str, text: str, similarity: float) -> tuple[
                                   F.col("outline").alias(f"like_{side}"), *more) for side, more in (("a", ["chosen_group"]), ("b", [])))
     left = (apart.where("a_group != chosen_group").join(others, "bucket")
             .where((F.col("a_group") != F.col("b_group")) & _may_be_similar("like_a", "like_b", similarity)).select("a", "b"))
-    links = stored(links.unionByName(_similar(left, sets, similarity)), "all-paragraph-links")
-    clusters = connected_components(links).withColumnRenamed("node", "class")
-    rows = stored(paragraphs.drop("bands").join(clusters, "class", "left")
+    every = stored(links.unionByName(_similar(left, sets, similarity)), "all-paragraph-links")
+    discard(compared, sets, links, known)
+    return connected_components(every).withColumnRenamed("node", "class")
+
+
+def _clustered(paragraphs: DataFrame, clusters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All paragraphs with their ``cluster``, and the ``first`` place of each cluster of several."""
+    rows = stored(paragraphs.join(clusters, "class", "left")
                   .withColumn("cluster", F.coalesce("component", "class")).drop("class", "component"), "clustered")
     first = stored(rows.groupBy("cluster").agg(F.min(F.struct("id", "paragraph")).alias("first"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1"), "clusters")
@@ -197,7 +248,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", sim
     ``kept``, true for that first one. Clusters are all that links reach. NULL and
     empty texts have no paragraphs; NULL ids come before all others.
     """
-    return _paragraph_rows(*_clustered(docs, id, text, similarity), id)
+    return _paragraph_rows(*_clustered(_paragraphs(docs, id, text), _clusters(docs, text, similarity)), id)
 
 
 def repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -208,7 +259,7 @@ def repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity:
     Both are NULL for whole paragraphs. Paragraphs that aren't kept have no rows for
     their passages, as they repeat as a whole. A long passage has several rows.
     """
-    rows, first = _clustered(docs, id, text, similarity)
+    rows, first = _clustered(_with_passages(docs, id, text), _clusters(docs, text, similarity))
     parts = F.explode(F.arrays_zip("passages", "first_words", "lengths")).alias("part")
     passages = stored(rows.join(first, "cluster", "left")
                       .select("cluster", "id", "paragraph", (F.col("first").isNull() | _is_first()).alias("stays"), parts)
@@ -221,6 +272,7 @@ def repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity:
                       .where("low < high or begin < end").select("passage"), "repeated-passages")
     found = stored(passages.where("stays").join(repeated, "passage").drop("cluster", "stays"), "passage-places")
     earliest = stored(found.groupBy("passage").agg(F.min(F.struct("id", "paragraph", "first_word")).alias("first")), "first-passages")
+    discard(passages, repeated)
     inside = (found.join(earliest, "passage")
               .select(F.col("id").alias(id), "paragraph", "n_words", F.col("first.id").alias("cluster_id"),
                       F.col("first.paragraph").alias("cluster_paragraph"), _is_first("first_word").alias("kept"),
