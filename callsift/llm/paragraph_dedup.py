@@ -1,6 +1,7 @@
 """Paragraphs that repeat, exactly or nearly, across a corpus.
 
-A paragraph is a line of five words or more. Equal ones form one class, so only
+A paragraph is a line of five words or more, or of 20 when looking for copied
+passages. Equal ones form one class, so only
 different texts are compared. MinHash values of five-word shingles, four to a
 band, put similar classes into common buckets: 14 bands miss one in 1,600 pairs
 of similarity 0.8, and fewer the more alike they are. In each bucket every class
@@ -34,6 +35,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 14
 ROWS = 4
+# Shorter lines are headings, greetings and set phrases, which different texts share without copying each other.
+PASSAGE_WORDS = 20
 # A passage ends where the hash is lowest among this many places on either side.
 REACH = 6
 
@@ -79,13 +82,13 @@ def _signatures(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack(bands, 1).view(np.int64)
 
 
-def _lines(batch: pd.DataFrame) -> Iterator[tuple[tuple, tuple[int, ...], tuple[list[bytes], ...], np.ndarray]]:
+def _lines(batch: pd.DataFrame, min_words: int) -> Iterator[tuple[tuple, tuple[int, ...], tuple[list[bytes], ...], np.ndarray]]:
     """Ids, line numbers, words and content hashes of the paragraphs of some documents at a time."""
     for i in range(0, len(batch), 500):
         some = batch.iloc[i:i + 500]
         found = [(id, number, words) for id, text in zip(some["id"], some["text"]) if text
                  for number, line in enumerate(text.encode("utf-8", "surrogatepass").split(b"\n"))
-                 if len(words := line.split()) >= SHINGLE]
+                 if len(words := line.split()) >= min_words]
         if found:
             ids, numbers, words = zip(*found)
             yield ids, numbers, words, np.array([xxhash.xxh64_intdigest(b" ".join(w), 42) for w in words], np.uint64).view(np.int64)
@@ -97,11 +100,11 @@ def _coded(words: tuple[list[bytes], ...]) -> tuple[list[bytes], np.ndarray, np.
     return flat, np.fromiter(map(zlib.crc32, flat), np.uint64, len(flat)), np.array([len(w) for w in words])
 
 
-def _banded(docs: DataFrame, text: str) -> DataFrame:
+def _banded(docs: DataFrame, text: str, min_words: int) -> DataFrame:
     """``(class, bands)`` of the paragraphs, each text once per batch."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, _, words, classes in _lines(batch):
+            for _, _, words, classes in _lines(batch, min_words):
                 classes, first = np.unique(classes, return_index=True)
                 _, codes, sizes = _coded(tuple(words[i] for i in first))
                 yield pd.DataFrame({"class": classes, "bands": list(_signatures(codes, sizes))})
@@ -109,11 +112,11 @@ def _banded(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(F.lit(0).alias("id"), F.col(text).alias("text")).mapInPandas(find, "class long, bands array<long>")
 
 
-def _paragraphs(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """``(id, paragraph, n_words, class)`` of each line with a shingle; lines are numbered from 0."""
+def _paragraphs(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
+    """``(id, paragraph, n_words, class)`` of each line with enough words; lines are numbered from 0."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids, numbers, words, classes in _lines(batch):
+            for ids, numbers, words, classes in _lines(batch, min_words):
                 yield pd.DataFrame({"id": ids, "paragraph": numbers, "n_words": [len(w) for w in words], "class": classes})
 
     kind = docs.schema[id].dataType.simpleString()
@@ -121,11 +124,11 @@ def _paragraphs(docs: DataFrame, id: str, text: str) -> DataFrame:
             .mapInPandas(find, f"id {kind}, paragraph int, n_words int, class long"))
 
 
-def _with_passages(docs: DataFrame, id: str, text: str) -> DataFrame:
+def _with_passages(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
     """The paragraphs with the hashes, first words and lengths of the passages that each is cut into."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids, numbers, words, classes in _lines(batch):
+            for ids, numbers, words, classes in _lines(batch, min_words):
                 flat, codes, sizes = _coded(words)
                 passages, first_words, lengths = _passages(flat, codes, sizes)
                 yield pd.DataFrame({"id": ids, "paragraph": numbers, "n_words": sizes, "class": classes,
@@ -176,12 +179,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
-def _bucket_members(docs: DataFrame, text: str) -> DataFrame:
+def _bucket_members(docs: DataFrame, text: str, min_words: int) -> DataFrame:
     """``(bucket, class, chosen)`` for each bucket of several classes, of which one is chosen.
 
     Half of the bands at a time are shuffled, which halves the disk that takes.
     """
-    signatures, found = stored(_banded(docs, text), "bands"), []
+    signatures, found = stored(_banded(docs, text, min_words), "bands"), []
     for first in (0, BANDS // 2):
         places = signatures.select("class", F.explode(F.slice("bands", first + 1, BANDS // 2)).alias("bucket"))
         buckets = places.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
@@ -193,9 +196,9 @@ def _bucket_members(docs: DataFrame, text: str) -> DataFrame:
     return found[0].unionByName(found[1])
 
 
-def _clusters(docs: DataFrame, text: str, similarity: float) -> DataFrame:
+def _clusters(docs: DataFrame, text: str, similarity: float, min_words: int) -> DataFrame:
     """``(class, component)`` of every paragraph text that is similar to another one."""
-    members = _bucket_members(docs, text)
+    members = _bucket_members(docs, text, min_words)
     compared = stored(members.select("class").distinct(), "compared")
     sets = stored(_shingles(docs, text, compared), "shingles")
     links = stored(_similar(members.where("class != chosen").select(F.col("class").alias("a"), F.col("chosen").alias("b")),
@@ -240,26 +243,30 @@ def _paragraph_rows(rows: DataFrame, first: DataFrame, id: str) -> DataFrame:
                     F.col("first.paragraph").alias("cluster_paragraph"), _is_first().alias("kept")))
 
 
-def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
+                    min_words: int = SHINGLE) -> DataFrame:
     """One row per paragraph that has a copy or near-copy anywhere, in its own document too.
 
     Columns: ``id``, ``paragraph`` (its line, from 0), ``n_words``, ``cluster_id``
     and ``cluster_paragraph`` (the cluster's first paragraph by id and line), and
     ``kept``, true for that first one. Clusters are all that links reach. NULL and
-    empty texts have no paragraphs; NULL ids come before all others.
+    empty texts have no paragraphs; NULL ids come before all others. Lines of fewer
+    than ``min_words`` words (five at least) are no paragraphs.
     """
-    return _paragraph_rows(*_clustered(_paragraphs(docs, id, text), _clusters(docs, text, similarity)), id)
+    return _paragraph_rows(*_clustered(_paragraphs(docs, id, text, min_words), _clusters(docs, text, similarity, min_words)), id)
 
 
-def repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+def repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
+            min_words: int = PASSAGE_WORDS) -> DataFrame:
     """The rows of ``near_duplicates``, and one per passage that repeats inside otherwise different paragraphs.
 
     Two more columns tell where a passage begins: ``first_word``, counted from 0 in
     its paragraph, and ``cluster_word``, the same of the first passage equal to it.
     Both are NULL for whole paragraphs. Paragraphs that aren't kept have no rows for
-    their passages, as they repeat as a whole. A long passage has several rows.
+    their passages, as they repeat as a whole. A long passage has several rows. Lines of fewer than
+    ``min_words`` words are neither reported nor searched for passages.
     """
-    rows, first = _clustered(_with_passages(docs, id, text), _clusters(docs, text, similarity))
+    rows, first = _clustered(_with_passages(docs, id, text, min_words), _clusters(docs, text, similarity, min_words))
     parts = F.explode(F.arrays_zip("passages", "first_words", "lengths")).alias("part")
     passages = stored(rows.join(first, "cluster", "left")
                       .select("cluster", "id", "paragraph", (F.col("first").isNull() | _is_first()).alias("stays"), parts)

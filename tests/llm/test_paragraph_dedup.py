@@ -69,3 +69,9 @@ def test_passages_inside_different_paragraphs(spark):
     assert all(r["cluster_id"] == (5 if r["doc_id"] == 5 else 0) for r in inside)
     assert all(r["kept"] == ((r["doc_id"], r["first_word"]) == (r["cluster_id"], r["cluster_word"])) for r in inside)
     assert repeats(docs.limit(0)).count() == 0
+
+
+def test_shared_phrases_are_no_copied_passages(spark):
+    phrase, line = " ".join(words(1, 19)), " ".join(words(2, 20))
+    docs = documents(spark, [f"{phrase}\n{line}", f"{line}\n{phrase}", phrase])
+    assert {(r["doc_id"], r["paragraph"]) for r in repeats(docs).collect()} == {(0, 1), (1, 0)}
