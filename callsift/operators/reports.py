@@ -139,3 +139,26 @@ def customer_contacts(calls: DataFrame, typed: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("calls"),
                 F.min("first").alias("first_date"),
                 F.max("last").alias("last_date")))
+
+
+def next_call_intents(calls: DataFrame, typed: DataFrame) -> DataFrame:
+    """What customers call about next after each intent, how soon, and how often they don't call again.
+
+    A customer's calls are ordered by their earliest date, then by file name. Only the
+    first call of each day is compared between days, so a customer with very many calls
+    is sorted day by day. ``next_intent`` is NULL for a customer's last call.
+    """
+    dates = (calls.where(F.col("audiofile").isNotNull() & F.col("datetime").isNotNull())
+             .groupBy("audiofile").agg(F.min("datetime").alias("day")))
+    known = (typed.select("audiofile", customer_key(F.col("customer")).alias("customer"), F.trim("call_intent").alias("call_intent"))
+             .where((F.col("customer") != "") & F.col("call_intent").isNotNull()).join(dates, "audiofile"))
+    same_day = Window.partitionBy("customer", "day").orderBy("audiofile")
+    later = Window.partitionBy("customer").orderBy("day")
+    days = (known.groupBy("customer", "day").agg(F.min_by("call_intent", "audiofile").alias("first_intent"))
+            .select("customer", "day", F.lead("day").over(later).alias("next_day"), F.lead("first_intent").over(later).alias("next_first")))
+    followed = (known.withColumn("next_same_day", F.lead("call_intent").over(same_day)).join(days, ["customer", "day"])
+                .select("call_intent", F.coalesce("next_same_day", "next_first").alias("next_intent"),
+                        F.when(F.col("next_same_day").isNotNull(), 0).otherwise(F.datediff("next_day", "day")).alias("days")))
+    counted = followed.groupBy("call_intent", "next_intent").agg(F.count(F.lit(1)).alias("calls"), F.avg("days").alias("mean_days"))
+    share = F.col("calls") / F.sum("calls").over(Window.partitionBy("call_intent"))
+    return counted.select("call_intent", "next_intent", "calls", share.alias("share"), "mean_days")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .functions.lexicon import Lexicon
 from .operators import answers as A
-from .operators import cases, claims, dashboard, predict, prompts, reports, reviews, rules, sampling, search, sketches
+from .operators import cases, claims, dashboard, fidelity, predict, prompts, reports, reviews, rules, sampling, search, sketches
 from .plans import pipeline as P
 from .plans import final_table as final
 from .plans.folder_loads import FolderLoads
@@ -128,6 +128,11 @@ def customer_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_contacts(t.call_transcripts, _typed(t))
 
 
+def next_call_intents(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return reports.next_call_intents(t.call_transcripts, _typed(t))
+
+
 def sample_calls_for_review(spark: SparkSession, folder: str, k: int = 2, seed: int = 17) -> DataFrame:
     t = _tables(spark, folder)
     return sampling.sample_calls_for_review(t.call_transcripts, _typed(t), k=k, seed=seed)
@@ -200,6 +205,16 @@ def call_details_violations(spark: SparkSession, folder: str) -> DataFrame:
     return A.call_details_violations(_tables(spark, folder).model_answers)
 
 
+def details_identifier_check(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return fidelity.details_identifier_check(t.call_transcripts, _typed(t))
+
+
+def summary_identifier_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return fidelity.summary_identifier_coverage(t.call_transcripts, t.model_answers, _lexicon(t))
+
+
 def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return A.retry_queue(t.call_transcripts, t.model_answers)
