@@ -102,10 +102,11 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     A fingerprint has only so many others within that distance, so the pairs grow
     with the fingerprints, however large the groups of copies behind them.
     """
+    # Visitors outnumber the fingerprints they are made of by far, so their table must not be broadcast for looking small.
     home = anchors(fingerprints, 0).withColumnRenamed("fingerprint", "a")
     visitors = anchors(fingerprints, max_distance).withColumnRenamed("fingerprint", "b")
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return home.join(visitors, "anchor").where((F.col("a") < F.col("b")) & (apart <= max_distance)).select("a", "b")
+    return home.join(visitors.hint("merge"), "anchor").where((F.col("a") < F.col("b")) & (apart <= max_distance)).select("a", "b")
 
 
 def _groups(docs: DataFrame, id: str, text: str, shingle: int, max_distance: int, *more: Column) -> tuple[DataFrame, DataFrame]:

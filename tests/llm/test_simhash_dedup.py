@@ -59,3 +59,8 @@ def test_different_texts_with_one_id_stay(spark):
     rows = [(4, "one two three"), (4, "quite another text here"), (4, "one two three"), (5, "quite another text here"), (3, "a third of them")]
     kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(tuple(r) for r in kept.collect()) == [(3, "a third of them"), *sorted(rows[:2])]
+
+
+def test_copies_for_the_anchors_are_not_broadcast(spark, capsys):
+    close_pairs(spark.range(2).toDF("fingerprint")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
