@@ -9,6 +9,7 @@ from ..functions.details import DETAIL_FIELD_NAMES, with_typed_details
 from ..functions.jsonparse import json_status, object_keys, object_span, strict_json
 from ..functions.text import strip_ws, utc_date
 from ..schemas import MODEL_TASKS
+from ..sources.landing import materialize
 
 ANSWER_COLUMNS = ["audiofile", "task", "answer_id", "answered_at", "model", "answer"]
 
@@ -66,9 +67,13 @@ def sentiment_value(text: Column) -> Column:
 
 
 def typed_details(latest_details: DataFrame, answer_col: str = "answer") -> DataFrame:
-    """Typed fields and violations of each row's details answer column."""
+    """Typed fields and violations of each row's details answer column.
+
+    They are computed once per answer: a later filter on ``violations`` would
+    otherwise be moved down to the answers and parse each one for every rule.
+    """
     typed = with_typed_details(latest_details.select("audiofile", answer_col), answer_col)
-    return typed.select("audiofile", *DETAIL_FIELD_NAMES)
+    return materialize(typed.select("audiofile", *DETAIL_FIELD_NAMES))
 
 
 def call_details_typed(answers: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ import datetime as dt
 import io
 import json
 
+from pyspark.sql import functions as F
+
 from callsift.functions.details import with_typed_details
-from callsift.operators.answers import salvage_model_json
+from callsift.operators.answers import call_details_typed, salvage_model_json
 from callsift.plans import pipeline as P
 from callsift.plans.models import AnswerTable
 from callsift.schemas import RAW_COLUMNS
@@ -78,3 +80,10 @@ def test_one_schema_for_a_folder(spark):
     got = {r["column_name"]: tuple(r)[1:] for r in infer_folder_schema(files).collect()}
     assert got == {"datetime": (3, 3, 2, 0, 0, "string"), "audiofile": (3, 3, 0, 0, 0, "string"), "conversation": (3, 2, 0, 2, 2, "int"),
                    "presigned_url_path": (3, 0, 0, 0, 0, "string"), "duration": (3, 3, 0, 2, 3, "double")}
+
+
+def test_a_filter_on_violations_does_not_parse_answers_again(spark, capsys):
+    answers = spark.createDataFrame([], "answer_id long, audiofile string, task string, answered_at timestamp, model string, answer string")
+    call_details_typed(answers).where(F.size("violations") == 0).explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert filters and not any("parse_json" in line or "variant_get" in line for line in filters)
