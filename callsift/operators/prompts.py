@@ -105,8 +105,12 @@ PROMPT_ROW_SCHEMA = ("datetime date, audiofile string, conversation string, pres
                      "duration double, oneshort_prompt string")
 
 
+# Batches that the rows of one input partition are dealt to.
+PROMPT_LOTS = 64
+
+
 def _render_batch(batch: pd.DataFrame) -> pd.DataFrame:
-    """Table-function body: one prompt per input row of a key group."""
+    """Table-function body: one prompt per input row of some key groups."""
     conv = batch["conversation"]
     body = conv.map(lambda s: s.replace("</transcript>", "&lt;/transcript&gt;"), na_action="ignore")
     prompts = body.map(lambda s: LABEL_PROMPT_HEAD + s + LABEL_PROMPT_TAIL, na_action="ignore")
@@ -118,15 +122,15 @@ def _render_batch(batch: pd.DataFrame) -> pd.DataFrame:
 def partitioned_prompt_function(calls: DataFrame) -> DataFrame:
     """Render prompts as a grouped table function over rows partitioned by all five columns.
 
-    Each group is handed to the function as a pandas batch and yields one
-    row per input row, so identical rows are not merged. The input partition
-    id is added to the key: a group of identical rows spread over many input
-    partitions is then split into several batches, which keeps any one batch
-    bounded without changing the output.
+    Rows equal in all five columns come in one pandas batch, which yields one
+    row per input row, so identical rows are not merged. A batch holds many such
+    groups, as most have a single row and each call of the function costs far
+    more than a row. The input partition id is part of the key, so no batch
+    is larger than an input partition, however often a row is repeated.
     """
-    schema = PROMPT_ROW_SCHEMA
-    keyed = calls.select(*RAW_COLUMNS, F.spark_partition_id().alias("_part"))
-    return keyed.groupBy(*RAW_COLUMNS, "_part").applyInPandas(_render_batch, schema)
+    lot = F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(PROMPT_LOTS))
+    keyed = calls.select(*RAW_COLUMNS, lot.alias("_lot"), F.spark_partition_id().alias("_part"))
+    return keyed.groupBy("_lot", "_part").applyInPandas(_render_batch, PROMPT_ROW_SCHEMA)
 
 
 # -- the same renderers on the SQL surface ----------------------------------------------

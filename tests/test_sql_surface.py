@@ -76,3 +76,11 @@ def test_catalog_tables_reset_append_and_insert(spark, data_dir, tmp_path):
 def test_label_prompts_sql_job(spark, odd_dir):
     from callsift import queries as Q
     assert rows_of(Q.label_prompts_sql(spark, odd_dir)) == rows_of(Q.build_label_prompts(spark, odd_dir))
+
+
+def test_prompt_function_gets_many_groups_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(prompts, "_render_batch", lambda batch: batch[RAW_COLUMNS].assign(oneshort_prompt=str(len(batch))))
+    calls = spark.range(0, 2000, 1, 1).selectExpr("date'2026-01-01' AS datetime", "string(id) AS audiofile", "'hello' AS conversation",
+                                                  "string(null) AS presigned_url_path", "double(id) AS duration")
+    sizes = [int(r["oneshort_prompt"]) for r in prompts.partitioned_prompt_function(calls).collect()]
+    assert len(sizes) == 2000 and min(sizes) > 1
