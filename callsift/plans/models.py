@@ -21,7 +21,9 @@ DEFAULT_MODELS = {"label": "dialog-large", "details": "extract-small",
 class AnswerTable:
     """Answers each request from a table holding one answer per (audiofile, task).
 
-    The lookup is a distributed equi-join, not a per-row call.
+    The lookup is a distributed equi-join, not a per-row call. Whether a row
+    asks is settled before the join, so prompts that nobody reads afterwards
+    aren't shuffled.
     """
 
     def __init__(self, current: DataFrame):
@@ -30,9 +32,9 @@ class AnswerTable:
     def answer(self, df: DataFrame, task: str, prompt_col: str, out_col: str) -> DataFrame:
         got = (self.latest.where(F.col("task") == task)
                .select(F.col("audiofile").alias("_a_key"), F.col("answer").alias("_a_val")))
-        joined = df.join(got, df["audiofile"] == got["_a_key"], "left")
-        return joined.withColumn(out_col, F.when(F.col(prompt_col).isNotNull(), F.col("_a_val"))) \
-            .drop("_a_key", "_a_val")
+        asking = df.withColumn("_asks", F.col(prompt_col).isNotNull())
+        joined = asking.join(got, asking["audiofile"] == got["_a_key"], "left")
+        return joined.withColumn(out_col, F.when(F.col("_asks"), F.col("_a_val"))).drop("_asks", "_a_key", "_a_val")
 
     def answer_tasks(self, df: DataFrame, requests: dict[str, tuple[str, str]]) -> DataFrame:
         """``answer`` for several tasks at once: {task: (prompt_col, out_col)}.
@@ -47,10 +49,11 @@ class AnswerTable:
                     .groupBy(F.col("audiofile").alias("_a_key"))
                     .agg(*[F.max(F.when(F.col("task") == t, F.col("answer"))).alias(s)
                            for t, s in zip(tasks, slots)]))
-        joined = df.join(per_call, df["audiofile"] == per_call["_a_key"], "left")
-        outs = {out: F.when(F.col(prompt).isNotNull(), F.col(s))
-                for (prompt, out), s in zip(requests.values(), slots)}
-        return joined.withColumns(outs).drop("_a_key", *slots)
+        asks = {f"_asks{s}": F.col(prompt).isNotNull() for (prompt, _), s in zip(requests.values(), slots)}
+        asking = df.withColumns(asks)
+        joined = asking.join(per_call, asking["audiofile"] == per_call["_a_key"], "left")
+        outs = {out: F.when(F.col(f"_asks{s}"), F.col(s)) for (_, out), s in zip(requests.values(), slots)}
+        return joined.withColumns(outs).drop("_a_key", *asks, *slots)
 
 
 class LoggedModel(AnswerTable):

@@ -42,8 +42,10 @@ TABLE_OF_STAGE = {"raw": RAW_TABLE, "labelled": LABELLED_TABLE, "final": FINAL_T
 
 def label_calls(raw: DataFrame, model) -> DataFrame:
     """Raw columns plus the labelling prompt and the model's labelled transcript."""
-    prompted = raw.select(*RAW_COLUMNS, label_prompt(F.col("conversation")).alias("oneshort_prompt"))
-    return model.answer(prompted, "label", "oneshort_prompt", "extracted_info").select(*LABELLED_COLUMNS)
+    prompt = label_prompt(F.col("conversation"))
+    answered = model.answer(raw.select(*RAW_COLUMNS, prompt.alias("_prompt")), "label", "_prompt", "extracted_info")
+    # Rendered once more for the table, which costs less than carrying it through the model's join.
+    return answered.withColumn("oneshort_prompt", prompt).select(*LABELLED_COLUMNS)
 
 
 def accepted_name(name: Column) -> Column:
