@@ -1,8 +1,7 @@
 """SentencePiece models run by the tokenizers library.
 
 The model file is read as the protocol buffer it is, and its normaliser, white
-space marker, scores or merges, and byte fallback are rebuilt as a tokenizer that
-encodes batches on several threads. ``mismatches`` proves a model's ids equal
+space marker, scores or merges, and byte fallback are rebuilt as a tokenizer. ``mismatches`` proves a model's ids equal
 those of the sentencepiece library.
 """
 
@@ -15,13 +14,12 @@ from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
 from string import punctuation
-from struct import pack as pack_numbers
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
-from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 SPACE = "▁"
 # Piece types and model types as the file format numbers them.
@@ -124,6 +122,9 @@ class Codec:
         if self.by_word:
             self.word_tokenizer = model.tokenizer()
             self.word_tokenizer.normalizer = normalizers.Sequence([])
+            # No word holds a blank, so blanks keep the words of one text apart, and so does their id.
+            self.word_tokenizer.pre_tokenizer = pre_tokenizers.Split(" ", "isolated")
+            self.blank, = self.word_tokenizer.encode(" ", add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
@@ -141,12 +142,13 @@ class Codec:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        """Encode new words, each with what comes before it unless it starts a line."""
+        """Encode new words all at once, each with what comes before it unless it starts a line."""
         new = list(words)
-        marked = [word if word.startswith("\n") else before + word for word in new]
-        for word, coded in zip(new, self.word_tokenizer.encode_batch_fast(marked, add_special_tokens=False)):
-            ids = coded.ids
-            known[word] = pack_numbers(f"<{len(ids)}I", *ids)
+        marked = " ".join([word if word.startswith("\n") else before + word for word in new])
+        coded, = self.word_tokenizer.encode_batch_fast([marked], add_special_tokens=False)
+        ids = np.array(coded.ids, "<u4")
+        blanks, data = 4 * np.flatnonzero(ids == self.blank), ids.tobytes()
+        known.update((word, data[a:b]) for word, a, b in zip(new, [0, *(blanks + 4).tolist()], [*blanks.tolist(), len(data)]))
 
     def _stem(self, word: str) -> str:
         """The word without the marks after its last letter, where the model never joins the two."""
