@@ -17,7 +17,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
 from struct import pack
 
 import numpy as np
@@ -25,7 +24,7 @@ import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import CharDelimiterSplit
+from tokenizers.pre_tokenizers import Split
 
 from ..session import scratch_path, stored
 
@@ -128,9 +127,6 @@ class Codec:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # The model without the steps that cut texts into words; here a line break does so.
-        self.speller = Tokenizer(self.tokenizer.model)
-        self.speller.pre_tokenizer = CharDelimiterSplit("\n")
         self.marks = re.compile("(" + "|".join(re.escape(m["content"]) for m in marks) + ")") if marks else None
         self.lexicon: Lexicon | None = None
         # Ids of words met so far; those of the lexicon are never forgotten.
@@ -142,7 +138,10 @@ class Codec:
         self.letters = {b: chr(b if b in visible else next(hidden)) for b in range(256)}
         byte_of = {letter: b for b, letter in self.letters.items()}
         vocabulary = self.tokenizer.get_vocab()
-        self.letters[10] = "\n"
+        # The model without the steps that cut texts into words; here a zero byte does so, and its id tells where.
+        self.speller = Tokenizer(self.tokenizer.model)
+        self.speller.pre_tokenizer = Split(self.letters[0], "isolated")
+        self.zero = vocabulary[self.letters[0]]
         self.shown = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.shown[i] = bytes(map(byte_of.__getitem__, token)) if byte_of.keys() >= set(token) else token.encode()
@@ -159,19 +158,24 @@ class Codec:
         Tokenizers take line breaks, letters and the marks after them apart. So each part
         is merged once, and all new parts together, by the model alone.
         """
-        plain, parts = [], set()
+        joined, parts = [], set()
         for word in words:
             if found := PLAIN_WORD.fullmatch(word):
-                plain.append((word, found.groups()))
-                parts.update(found.groups())
+                line, letters, marks = found.groups()
+                parts.add(letters)
+                if letters != word:
+                    parts.add(marks)
+                    joined.append((word, line, letters, marks))
             else:
                 self.known[word] = _bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
         new = list(parts.difference(self.known))
-        coded = self.speller.encode("\n".join(new).encode().decode("latin-1").translate(self.letters), add_special_tokens=False)
-        cuts = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(new) + 1))
-        ids = _bytes(coded.ids)
-        self.known.update((part, ids[a:b]) for part, (a, b) in zip(new, pairwise(cuts.tolist())))
-        self.known.update([(word, b"".join([self.known[part] for part in of])) for word, of in plain])
+        spelt = "\0".join(new).encode().decode("latin-1").translate(self.letters)
+        coded, = self.speller.encode_batch_fast([spelt], add_special_tokens=False)
+        ids = np.array(coded.ids, "<u4")
+        zeros, data = 4 * np.flatnonzero(ids == self.zero), ids.tobytes()
+        self.known.update((part, data[a:b]) for part, a, b in zip(new, [0, *(zeros + 4).tolist()], [*zeros.tolist(), len(data)]))
+        known = self.known
+        known.update([(word, known[line] + known[letters] + known[marks]) for word, line, letters, marks in joined])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.words(text) for text in texts]
