@@ -5,10 +5,10 @@ passages. Equal ones form one class, so only
 different texts are compared. MinHash values of five-word shingles, four to a
 band, put similar classes into common buckets: 14 bands miss one in 1,600 pairs
 of similarity 0.8, and fewer the more alike they are. In each bucket every class
-is compared with one of them, by exact Jaccard similarity. Classes linked so far
-need no more comparing among each other; those still apart in some bucket are
-compared with all others there whose outline, a few bits of the shingle set,
-doesn't rule them out. So clusters come out as if every pair of a bucket
+is compared with one of them, by exact Jaccard similarity, and then with those that
+have the most links. Classes linked so far need no more comparing among each other;
+those still apart in some bucket are compared with all others there whose outline, a
+few bits of the shingle set, doesn't rule them out, once for all buckets they share. So clusters come out as if every pair of a bucket
 had been compared, without listing the pairs of a large group.
 
 Passages repeated inside otherwise different paragraphs are found by smaller
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..operators.components import connected_components
 from ..session import discard, stored
@@ -39,6 +39,8 @@ ROWS = 4
 PASSAGE_WORDS = 20
 # A passage ends where the hash is lowest among this many places on either side.
 REACH = 6
+# So many well-linked classes of a bucket are compared with all others there before the rest is compared pair by pair.
+HUBS = 8
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -199,26 +201,56 @@ def _bucket_members(docs: DataFrame, text: str, min_words: int) -> DataFrame:
 def _clusters(docs: DataFrame, text: str, similarity: float, min_words: int) -> DataFrame:
     """``(class, component)`` of every paragraph text that is similar to another one."""
     members = _bucket_members(docs, text, min_words)
-    compared = stored(members.select("class").distinct(), "compared")
+    compared = stored(members.groupBy("class").agg(F.collect_list("bucket").alias("buckets")), "compared")
     sets = stored(_shingles(docs, text, compared), "shingles")
     links = stored(_similar(members.where("class != chosen").select(F.col("class").alias("a"), F.col("chosen").alias("b")),
                             sets, similarity), "paragraph-links")
-    groups = connected_components(links).withColumnRenamed("node", "class")
+    members = members.join(sets.select("class", "outline"), "class")
+    known = _still_apart(members, links)
+    central = stored(links.unionByName(_similar(_beside_hubs(known, links, similarity), sets, similarity)), "central-links")
+    rest = _still_apart(known.select("bucket", "class", "outline", "chosen"), central)
+    every = stored(central.unionByName(_similar(_pairs_apart(rest, compared, similarity), sets, similarity)), "all-paragraph-links")
+    discard(compared, sets, links, known, central, rest)
+    return connected_components(every).withColumnRenamed("node", "class")
+
+
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of the buckets that ``links`` leave in several groups, with their ``group`` and that of the chosen class."""
+    groups = connected_components(links)
 
     def grouped(group: str, name: str) -> DataFrame:
-        return groups.select(F.col("class").alias(name), F.col("component").alias(group))
+        return groups.select(F.col("node").alias(name), F.col("component").alias(group))
 
     known = stored(members.join(grouped("group", "class"), "class", "left").join(grouped("chosen_group", "chosen"), "chosen", "left")
-                   .join(sets.select("class", "outline"), "class")
-                   .select("bucket", "class", "outline", F.coalesce("group", "class").alias("group"),
-                           F.coalesce("chosen_group", "chosen").alias("chosen_group")), "grouped-members")
-    apart, others = (known.select("bucket", F.col("class").alias(side), F.col("group").alias(f"{side}_group"),
-                                  F.col("outline").alias(f"like_{side}"), *more) for side, more in (("a", ["chosen_group"]), ("b", [])))
-    left = (apart.where("a_group != chosen_group").join(others, "bucket")
-            .where((F.col("a_group") != F.col("b_group")) & _may_be_similar("like_a", "like_b", similarity)).select("a", "b"))
-    every = stored(links.unionByName(_similar(left, sets, similarity)), "all-paragraph-links")
-    discard(compared, sets, links, known)
-    return connected_components(every).withColumnRenamed("node", "class")
+                   .withColumns({"group": F.coalesce("group", "class"), "chosen_group": F.coalesce("chosen_group", "chosen")}),
+                   "grouped-members")
+    several = known.where("group != chosen_group").select("bucket").distinct()
+    apart = stored(known.join(several, "bucket", "left_semi"), "members-apart")
+    discard(known)
+    return apart
+
+
+def _beside_hubs(known: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of each bucket's hubs, its classes with the most links so far, and the members of other groups."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n"), "class"))
+    hubs = (known.join(ends, "class").withColumn("place", place).where(F.col("place") <= HUBS)
+            .select("bucket", F.col("class").alias("b"), F.col("group").alias("b_group"), F.col("outline").alias("like_b")))
+    return (known.withColumnsRenamed({"class": "a", "outline": "like_a"}).join(hubs, "bucket")
+            .where((F.col("group") != F.col("b_group")) & _may_be_similar("like_a", "like_b", similarity)).select("a", "b"))
+
+
+def _pairs_apart(known: DataFrame, places: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of a bucket's members in different groups that may be similar, each in one of the buckets they share."""
+    placed = known.join(places, "class")
+    a, b = (placed.select("bucket", *[F.col(name).alias(f"{name}_{side}") for name in ("class", "group", "buckets")],
+                         F.col("outline").alias(f"like_{side}"), (F.col("group") != F.col("chosen_group")).alias(f"apart_{side}"))
+            for side in "ab")
+    once = ~F.col("apart_b") | (F.col("class_a") < F.col("class_b"))
+    first = F.col("bucket") == F.array_min(F.array_intersect("buckets_a", "buckets_b"))
+    return (a.where("apart_a").join(b, "bucket")
+            .where((F.col("group_a") != F.col("group_b")) & once & _may_be_similar("like_a", "like_b", similarity) & first)
+            .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
 
 
 def _clustered(paragraphs: DataFrame, clusters: DataFrame) -> tuple[DataFrame, DataFrame]:

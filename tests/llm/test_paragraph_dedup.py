@@ -6,6 +6,7 @@ import random
 
 from corpus_rows import documents, odd_texts, words
 
+from callsift.llm import paragraph_dedup
 from callsift.llm.paragraph_dedup import drop_repeats, near_duplicates, repeats
 
 
@@ -75,3 +76,19 @@ def test_shared_phrases_are_no_copied_passages(spark):
     phrase, line = " ".join(words(1, 19)), " ".join(words(2, 20))
     docs = documents(spark, [f"{phrase}\n{line}", f"{line}\n{phrase}", phrase])
     assert {(r["doc_id"], r["paragraph"]) for r in repeats(docs).collect()} == {(0, 1), (1, 0)}
+
+
+def test_pairs_grow_with_a_group_not_with_its_square(spark, monkeypatch):
+    rng, line, texts = random.Random(3), words(1, 60), []
+    for _ in range(400):
+        # Made-up near copies: some have so many words changed that only a few of the others resemble them.
+        copy = list(line)
+        for _ in range(rng.randrange(8)):
+            copy[rng.randrange(60)] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    compared, similar = [], paragraph_dedup._similar
+    monkeypatch.setattr(paragraph_dedup, "_similar",
+                        lambda pairs, *more: compared.append(pairs.count()) or similar(pairs, *more))
+    got = near_duplicates(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["paragraph"]): (r["cluster_id"], r["cluster_paragraph"]) for r in got} == _brute(texts)
+    assert sum(compared) <= 30 * len(texts)
