@@ -50,6 +50,8 @@ def merge_landings(table: BucketedTable, landed: DataFrame, model) -> list[int]:
 
 def renew_answers(table: BucketedTable, answered: DataFrame, model, name: str | None = None) -> list[int]:
     """Enrich the calls named in ``answered`` (audiofile) once more, after new answers came in."""
+    if table.rows().isEmpty():
+        return []
     names = answered.select(F.col("audiofile").alias("audio_file_name")).where("audio_file_name IS NOT NULL").distinct()
 
     def renew(held: DataFrame) -> DataFrame:

@@ -43,18 +43,20 @@ class AnswerTable:
         first, so the (wide) request rows are joined, and shuffled, once
         rather than once per task.
         """
-        tasks = list(requests)
-        slots = [f"_a{i}" for i in range(len(tasks))]
-        per_call = (self.latest.where(F.col("task").isin(tasks))
-                    .groupBy(F.col("audiofile").alias("_a_key"))
-                    .agg(*[F.max(F.when(F.col("task") == t, F.col("answer"))).alias(s)
-                           for t, s in zip(tasks, slots)]))
+        slots = [f"_a{i}" for i in range(len(requests))]
+        per_call = self._per_call(dict(zip(requests, slots)))
         asks = {f"_asks{s}": F.col(prompt).isNotNull() for (prompt, _), s in zip(requests.values(), slots)}
         asking = df.withColumns(asks)
         joined = asking.join(per_call, asking["audiofile"] == per_call["_a_key"], "left")
         outs = {out: F.when(F.col(f"_asks{s}"), F.col(s)) for (_, out), s in zip(requests.values(), slots)}
         return joined.withColumns(outs).drop("_a_key", *asks, *slots)
 
+    def _per_call(self, slots: dict[str, str]) -> DataFrame:
+        """One row per call, ``_a_key``, with its answer to each task in the column that ``slots`` names."""
+        return (self.latest.where(F.col("task").isin(*slots))
+                .groupBy(F.col("audiofile").alias("_a_key"))
+                .agg(*[F.max(F.when(F.col("task") == t, F.col("answer"))).alias(s) for t, s in slots.items()]))
+
 
 class LoggedModel(AnswerTable):
     """Answers each request with the latest logged response for its audiofile and task."""
@@ -63,6 +65,28 @@ class LoggedModel(AnswerTable):
         super().__init__(latest_answers(answers))
 
 
+class GrowingLog(AnswerTable):
+    """A ``LoggedModel`` for a few calls at a time, while the log keeps growing.
+
+    ``calls`` has the audiofile of every call that will be asked about. The latest
+    responses are picked and folded into one row per call in a single shuffle, which
+    leaves out the responses about other calls where ``calls`` is small.
+    """
+
+    def __init__(self, answers: DataFrame, calls: DataFrame):
+        self.log = answers.where(F.col("answer").isNotNull())
+        self.calls = calls.select(F.col("audiofile").alias("_a_key")).where("_a_key IS NOT NULL").distinct()
+
+    def answer(self, df: DataFrame, task: str, prompt_col: str, out_col: str) -> DataFrame:
+        return self.answer_tasks(df, {task: (prompt_col, out_col)})
+
+    def _per_call(self, slots: dict[str, str]) -> DataFrame:
+        order = F.struct("answered_at", "answer_id")
+        latest = (self.log.where(F.col("task").isin(*slots)).groupBy(F.col("audiofile").alias("_a_key"))
+                  .agg(*[F.max_by("answer", F.when(F.col("task") == t, order)).alias(s) for t, s in slots.items()]))
+        return latest.join(self.calls, "_a_key", "left_semi")
+
+
 class LiveModel:
     """Sends each non-NULL prompt to a caller-supplied backend in small batches."""
 

@@ -7,40 +7,46 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.answers import latest_answers
-from ..plans.bucketed_table import BucketedTable
+from ..operators.answers import ANSWER_COLUMNS
 from ..plans.final_table import final_table, renew_answers
-from ..plans.models import AnswerTable
+from ..plans.models import GrowingLog
 from ..plans.pipeline import enrich_calls, label_calls
 from ..schemas import FINAL_COLUMNS, RAW_COLUMNS
 from ..session import stored
 from .answers import ANSWER_SCHEMA
+from .sinks import batch_path, read_log, write_batch
 
 
 class LiveCalls:
     """The final table and the answers it rests on, below one folder; either stream may run ahead of the other.
 
-    New calls are stored with the answers known by then. Newer answers are kept, and the
-    calls they are about are enriched again, in their own buckets. Every batch changes
-    each table once, by its name, so a batch that is replayed after a stop does only
-    what was left undone.
+    New calls are stored with the answers known by then. Answers are only ever added to
+    their log, so a batch of them costs no more as the log grows, and the calls they are
+    about are enriched again, in their own buckets. A batch of calls that is replayed
+    after a stop is not added again; one of answers is written anew and enriches its
+    calls once more, which gives the same rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
         self.calls = final_table(spark, f"{root}/final")
-        self.answers = BucketedTable(spark, f"{root}/answers", spark.createDataFrame([], ANSWER_SCHEMA).schema, ["audiofile"])
         self._one_at_a_time = Lock()
 
+    def _model(self, calls: DataFrame) -> GrowingLog:
+        return GrowingLog(read_log(self.spark, self.root, "answers", ANSWER_SCHEMA), calls)
+
     def add_calls(self, batch: DataFrame, n: int) -> None:
         with self._one_at_a_time:
-            model = AnswerTable(self.answers.rows())
+            model = self._model(batch)
             self.calls.append(stored(enrich_calls(label_calls(batch.select(*RAW_COLUMNS), model), model), "new-calls"), f"calls-{n}")
 
     def add_answers(self, batch: DataFrame, n: int) -> None:
         with self._one_at_a_time:
-            new = stored(latest_answers(batch), "new-answers")
-            self.answers.change(new, lambda held: latest_answers(held.unionByName(new)), f"answers-{n}")
-            renew_answers(self.calls, new, AnswerTable(self.answers.rows()), f"answers-{n}")
+            usable = F.col("audiofile").isNotNull() & F.col("answer").isNotNull()
+            write_batch(batch.where(usable).select(*ANSWER_COLUMNS), self.root, "answers", n)
+            new = self.spark.read.schema(ANSWER_SCHEMA).parquet(batch_path(self.root, "answers", n))
+            renew_answers(self.calls, new, self._model(new))
 
     def rows(self) -> DataFrame:
         """The final table as of now."""

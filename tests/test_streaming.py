@@ -80,3 +80,13 @@ def test_late_answers_reach_calls_that_are_already_stored(spark, tmp_path):
     model = LoggedModel(log)
     as_text = lambda df: rows_of(df.withColumn("call_details", F.to_json("call_details")))
     assert as_text(live.rows()) == as_text(enrich_calls(label_calls(raw, model), model))
+
+
+def test_answers_are_written_once_however_many_batches_follow(spark, tmp_path):
+    # Made-up answers about the same calls, one task a batch.
+    live = LiveCalls(spark, str(tmp_path))
+    for n, task in enumerate(("summary", "details", "sentiment")):
+        rows = [(10 * n + i, f"{i}.mp3", task, "m", dt.datetime(2026, 1, 1, 9, 0, 0), "0", None) for i in range(5)]
+        live.add_answers(spark.createDataFrame(rows, SCHEMA), n)
+    written = spark.read.option("recursiveFileLookup", True).schema("answer string").parquet(f"{tmp_path}/answers")
+    assert written.count() == 15
